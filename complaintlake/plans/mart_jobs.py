@@ -127,14 +127,16 @@ stg AS (
   FROM stg_all WHERE complaint_id IS NOT NULL
 )"""
 
-ENRICHED_CTE = f"""
-enr AS (
-  SELECT *,
-    CASE WHEN {_LENDING} THEN 'Lending'
+# Product category of the ``product`` column, by the ordered substring rules.
+CATEGORY_SQL = f"""CASE WHEN {_LENDING} THEN 'Lending'
          WHEN {_CARDS} THEN 'Cards'
          WHEN {_BANKING} THEN 'Banking'
          WHEN {_DEBT} THEN 'Debt'
-         ELSE 'Other' END AS product_category
+         ELSE 'Other' END"""
+
+ENRICHED_CTE = f"""
+enr AS (
+  SELECT *, {CATEGORY_SQL} AS product_category
   FROM stg
 )"""
 
