@@ -117,7 +117,8 @@ stg_all AS (
     coalesce(lower(consumer_disputed) = 'yes', false) AS consumer_disputed,
     coalesce(consumer_complaint_narrative <> '', false) AS has_narrative,
     complaint_id AS raw_complaint_id, date_received AS raw_date_received, tags AS raw_tags,
-    date_sent_to_company AS raw_date_sent_to_company, fetch_day AS raw_fetch_day, loaded_at AS raw_loaded_at
+    date_sent_to_company AS raw_date_sent_to_company, fetch_day AS raw_fetch_day, loaded_at AS raw_loaded_at,
+    consumer_consent_provided AS raw_consent, timely_response AS raw_timely, consumer_disputed AS raw_disputed
   FROM complaint_raw
 ),
 stg AS (
