@@ -135,3 +135,121 @@ def daily_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = new_workspace(spark, "daily")
     feed.quarantine(lines).write.mode("overwrite").parquet(f"{workspace}/feed_quarantine")
     return checked_refresh(spark, landing.landing_frame(spark, table), tables.state_regions(spark, data_dir), workspace)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB JSON functions) for the feed jobs that SQL can state.
+# ---------------------------------------------------------------------------
+
+
+def _field_sql(field: str) -> str:
+    path = f"'$._source.{field}'"
+    kind = f"json_type(payload, {path})"
+    text = f"CAST(json_extract(payload, {path}) AS VARCHAR)"
+    return (
+        f"CASE WHEN {kind} IS NULL OR {kind} = 'NULL' THEN '' "
+        f"WHEN {kind} = 'VARCHAR' THEN json_extract_string(payload, {path}) "
+        f"WHEN {kind} = 'BOOLEAN' THEN CASE WHEN json_extract_string(payload, {path}) = 'true' THEN 'true' ELSE '' END "
+        f"WHEN {kind} IN ('ARRAY', 'OBJECT') THEN CASE WHEN {text} IN ('[]', '{{}}') THEN '' ELSE {text} END "
+        f"WHEN TRY_CAST(json_extract_string(payload, {path}) AS DOUBLE) = 0 THEN '' "
+        f"ELSE {text} END"
+    )
+
+
+_TEXT_COLUMNS = ", ".join(tables.LANDING_TEXT_COLUMNS)
+_TRIMMED = r"regexp_replace(complaint_id, '^\s+|\s+$', '', 'g')"
+_PARSED_DAY = (
+    "CASE WHEN regexp_full_match(left(date_received, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "THEN TRY_CAST(left(date_received, 10) AS DATE) END"
+)
+
+FEED_WITH = (
+    r"""WITH checked AS (
+  SELECT *, CASE WHEN http_status <> 200 THEN 'http_status'
+                 WHEN payload IS NULL OR regexp_full_match(payload, '\s*') THEN 'empty'
+                 WHEN NOT json_valid(payload) THEN 'malformed'
+                 WHEN json_type(payload) <> 'OBJECT' OR coalesce(json_type(payload, '$._source'), '') <> 'OBJECT'
+                 THEN 'no_source' END AS reason
+  FROM feed_hits
+),
+recs AS (
+  SELECT line_id, run_id, run_day, fetch_day, fetched_at, payload, """
+    + ", ".join(f"{_field_sql(feed.feed_field(c))} AS {c}" for c in tables.LANDING_TEXT_COLUMNS)
+    + """
+  FROM checked WHERE reason IS NULL
+),
+run_checks AS (SELECT run_id, count(*) FILTER (WHERE reason IS NOT NULL) AS bad FROM checked GROUP BY run_id),
+valid_recs AS (SELECT recs.* FROM recs JOIN run_checks USING (run_id) WHERE bad = 0)
+"""
+)
+
+FEED_NORMALIZE_RECORDS_SQL = FEED_WITH + f"SELECT line_id, run_id, fetch_day, {_TEXT_COLUMNS} FROM recs"
+
+FEED_QUARANTINE_SQL = FEED_WITH + "SELECT line_id, run_id, fetch_day, http_status, reason FROM checked WHERE reason IS NOT NULL"
+
+FEED_RUN_AUDIT_SQL = FEED_WITH + """
+SELECT c.run_id, min(c.run_day) AS run_day, count(*) AS lines,
+       count(*) FILTER (WHERE c.reason IS NOT NULL) AS bad_lines, count(*) FILTER (WHERE c.reason IS NULL) AS hits,
+       count(DISTINCT r.complaint_id) AS distinct_ids, min(c.fetch_day) AS first_fetch_day,
+       max(c.fetch_day) AS last_fetch_day, min(c.fetched_at) AS started_at, max(c.fetched_at) AS ended_at,
+       CASE WHEN count(*) FILTER (WHERE c.reason IS NOT NULL) = 0 THEN 'applied' ELSE 'rejected' END AS status
+FROM checked c LEFT JOIN recs r ON r.line_id = c.line_id
+GROUP BY c.run_id"""
+
+NEXT_LOAD_WINDOW_SQL = f"""
+SELECT CAST(coalesce(max({_PARSED_DAY}) - 7, DATE '2020-01-01') AS DATE) AS load_start, DATE '2026-06-01' AS load_end
+FROM complaint_raw"""
+
+FEED_REPEATED_HITS_SQL = FEED_WITH + f"""
+SELECT run_id, {_TRIMMED} AS complaint_id, count(*) AS lines, min(payload) = max(payload) AS identical
+FROM recs GROUP BY 1, 2 HAVING count(*) > 1"""
+
+LATE_ARRIVAL_REPORT_SQL = FEED_WITH + f""",
+ids AS (SELECT {_TRIMMED} AS cid, run_day, fetch_day FROM valid_recs),
+f AS (SELECT cid, min(run_day) AS first_run_day FROM ids GROUP BY cid),
+g AS (SELECT f.cid, f.first_run_day, min(ids.fetch_day) AS first_fetch_day
+      FROM f JOIN ids ON ids.cid = f.cid AND ids.run_day = f.first_run_day GROUP BY f.cid, f.first_run_day)
+SELECT CAST(date_diff('day', first_fetch_day, first_run_day) AS INTEGER) AS lag_days, count(*) AS complaints
+FROM g WHERE first_fetch_day >= DATE '2026-06-01' GROUP BY 1"""
+
+COMPLAINT_REVISION_HISTORY_SQL = FEED_WITH + f""",
+pr AS (SELECT {_TRIMMED} AS cid, run_id, arg_max(company_response_to_consumer, line_id) AS resp
+       FROM valid_recs GROUP BY 1, 2),
+s AS (SELECT *, CASE WHEN lag(run_id) OVER w IS NULL OR NOT (lag(resp) OVER w IS NOT DISTINCT FROM resp)
+                     THEN 1 ELSE 0 END AS chg
+      FROM pr WINDOW w AS (PARTITION BY cid ORDER BY run_id)),
+g AS (SELECT *, sum(chg) OVER (PARTITION BY cid ORDER BY run_id) AS seg FROM s)
+SELECT cid AS complaint_id, any_value(resp) AS company_response, min(run_id) AS first_run_id,
+       max(run_id) AS last_run_id, count(*) AS runs
+FROM g GROUP BY cid, seg"""
+
+FEED_STORE_DIFF_SQL = FEED_WITH + f""",
+win AS (SELECT CAST(coalesce(max({_PARSED_DAY}) - 7, DATE '2020-01-01') AS DATE) AS s,
+               (SELECT min(run_day) FROM feed_hits WHERE run_id = 2026060101) AS e
+        FROM complaint_raw),
+t AS (SELECT {_TEXT_COLUMNS}, fetch_day, 1 AS o, 0 AS n FROM complaint_raw, win WHERE fetch_day BETWEEN win.s AND win.e
+      UNION ALL
+      SELECT {_TEXT_COLUMNS}, fetch_day, 0, 1 FROM recs, win
+      WHERE run_id = 2026060101 AND fetch_day BETWEEN win.s AND win.e),
+v AS (SELECT complaint_id, sum(o) AS so, sum(n) AS sn FROM t GROUP BY {_TEXT_COLUMNS}, fetch_day),
+d AS (SELECT complaint_id, CAST(sum(so) AS BIGINT) AS old_rows, CAST(sum(sn) AS BIGINT) AS new_rows,
+             max(CASE WHEN so <> sn THEN 1 ELSE 0 END) AS differs FROM v GROUP BY complaint_id)
+SELECT complaint_id, old_rows, new_rows,
+       CASE WHEN old_rows = 0 THEN 'added' WHEN new_rows = 0 THEN 'removed'
+            WHEN differs = 0 THEN 'unchanged' ELSE 'changed' END AS change
+FROM d"""
+
+_RANK_COLUMNS = ", ".join(f"{c} DESC NULLS LAST" for c in tables.LANDING_TEXT_COLUMNS)
+_CURRENT_OUT = ", ".join(c for c in tables.LANDING_TEXT_COLUMNS if c != "complaint_id")
+
+COMPLAINT_CURRENT_UPSERT_SQL = FEED_WITH + f""",
+cand AS (
+  SELECT {_TRIMMED} AS cid, loaded_at AS t, 0 AS src, CAST(NULL AS BIGINT) AS lid, {_TEXT_COLUMNS}, fetch_day
+  FROM complaint_raw
+  UNION ALL
+  SELECT {_TRIMMED}, fetched_at, 1, line_id, {_TEXT_COLUMNS}, fetch_day FROM valid_recs
+),
+keyed AS (SELECT *, TRY_CAST(cid AS BIGINT) AS k FROM cand WHERE regexp_full_match(cid, '[0-9]+')),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY k ORDER BY t DESC, src DESC, lid DESC NULLS LAST, {_RANK_COLUMNS}) AS rn
+           FROM keyed WHERE k IS NOT NULL)
+SELECT k AS complaint_id, {_CURRENT_OUT}, fetch_day, t AS updated_at FROM ranked WHERE rn = 1"""
