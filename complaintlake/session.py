@@ -33,12 +33,18 @@ def create_session(
     app_name: str = "complaintlake",
     shuffle_partitions: int | None = None,
     extra_conf: dict[str, str] | None = None,
+    driver_memory: str | None = None,
 ) -> SparkSession:
-    """Builds (or returns) a session with the settings the jobs expect."""
+    """Builds (or returns) a session with the settings the jobs expect.
+
+    ``driver_memory`` only takes effect when this call starts the JVM (local mode).
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
     if shuffle_partitions is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if driver_memory is not None:
+        conf["spark.driver.memory"] = driver_memory
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -15,7 +15,7 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 def spark():
     from complaintlake.session import create_session
 
-    session = create_session("local[4]", app_name="complaintlake-tests", shuffle_partitions=4)
+    session = create_session("local[4]", app_name="complaintlake-tests", shuffle_partitions=4, driver_memory="6g")
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
