@@ -183,6 +183,7 @@ def apply_feed(
     changes if the job stops before that commit.
     """
     create_landing_table(spark, table)
+    spark.catalog.refreshTable(table)
     skip: set[int] = set()
     if ledger:
         create_ledger(spark, ledger)
@@ -192,10 +193,17 @@ def apply_feed(
         windows, touched, records = plan_feed(spark.table(table), lines, skip, lookback_days, initial)
         if touched:
             rows = replacement_rows(records, touched)
-            with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+            # The overwrite mode must be set on the session that runs the write
+            # (inside a stream that is the micro-batch's own session); in static
+            # mode an overwrite would empty every other day of the table.
+            writer_session = rows.sparkSession
+            with session_conf(writer_session, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+                if writer_session.conf.get("spark.sql.sources.partitionOverwriteMode").lower() != "dynamic":
+                    raise RuntimeError("dynamic partition overwrite is not in effect; refusing to overwrite")
                 write_days(rows, table, overwrite=True)
             for day in sorted(d for d, run in touched.items() if run is None):
                 spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (fetch_day = DATE'{day.isoformat()}')")
+            spark.catalog.refreshTable(table)
     finally:
         lines.unpersist()
     if ledger and windows:
