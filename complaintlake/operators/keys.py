@@ -57,8 +57,12 @@ def dense_keys(members: DataFrame, order_by: list[str], key: str, partitions: in
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """Whether a (materialized, small) table is proven small enough to broadcast."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """Whether a table is proven small enough to broadcast: its row count is at most ``max_rows``.
+
+    Meant for materialized tables (written dimensions, lookups, checkpoints),
+    whose count comes from file metadata without a shuffle.
+    """
+    return df.count() <= max_rows
 
 
 def lookup(

@@ -92,7 +92,7 @@ def _one_row(df: DataFrame, check: Check, failures) -> DataFrame:
 def _accepted(check: Check, tables: dict[str, DataFrame]) -> DataFrame:
     if check.values_from is not None:
         name, column = check.values_from
-        return tables[name].select(F.col(column).alias("_accepted")).distinct()
+        return tables[name].select(F.col(column).alias("_accepted"))
     spark = next(iter(tables.values())).sparkSession
     return spark.createDataFrame([(v,) for v in check.values or ()], "_accepted string")
 
@@ -124,7 +124,7 @@ def repeated_values(check: Check, tables: dict[str, DataFrame]) -> DataFrame:
 def orphan_rows(check: Check, tables: dict[str, DataFrame]) -> DataFrame:
     """Child rows whose non-NULL key has no parent row."""
     parent_name, parent_field = check.parent
-    parents = tables[parent_name].select(F.col(parent_field).alias("_parent")).distinct()
+    parents = tables[parent_name].select(F.col(parent_field).alias("_parent"))
     side = F.broadcast(parents) if fits_broadcast(parents) else parents
     child = tables[check.model].where(F.col(check.column).isNotNull())
     return child.join(side, F.col(check.column) == F.col("_parent"), "left_anti")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,13 +56,41 @@ class Mart:
         }
 
 
-def build_dimensions(spark: SparkSession, staged: DataFrame, enriched: DataFrame, state_regions: DataFrame, as_of: dt.date) -> Dimensions:
+def build_dimensions(
+    spark: SparkSession,
+    staged: DataFrame,
+    enriched: DataFrame,
+    state_regions: DataFrame,
+    as_of: dt.date,
+    finish=None,
+) -> Dimensions:
+    """The five dimensions, built concurrently.
+
+    The builders are independent small jobs (a distinct, then dense keys), so
+    they are submitted from a small thread pool and share the cluster.
+    ``finish`` (name, DataFrame) -> DataFrame, when given, runs in the same
+    thread after each build, e.g. to write the table.
+    """
+    builders = {
+        "dim_date": lambda: D.date_dimension(spark, as_of),
+        "dim_product": lambda: D.product_dimension(enriched),
+        "dim_company": lambda: D.company_dimension(staged),
+        "dim_geography": lambda: D.geography_dimension(staged, state_regions),
+        "dim_issue": lambda: D.issue_dimension(staged),
+    }
+
+    def build(name: str) -> DataFrame:
+        df = builders[name]()
+        return finish(name, df) if finish is not None else df
+
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        built = dict(zip(builders, pool.map(build, builders)))
     return Dimensions(
-        date=D.date_dimension(spark, as_of),
-        product=D.product_dimension(enriched),
-        company=D.company_dimension(staged),
-        geography=D.geography_dimension(staged, state_regions),
-        issue=D.issue_dimension(staged),
+        date=built["dim_date"],
+        product=built["dim_product"],
+        company=built["dim_company"],
+        geography=built["dim_geography"],
+        issue=built["dim_issue"],
     )
 
 
@@ -100,14 +129,7 @@ def refresh_mart(
         df.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 
-    built = build_dimensions(spark, staged, enriched, state_regions, as_of)
-    dims = Dimensions(
-        date=write("dim_date", built.date),
-        product=write("dim_product", built.product),
-        company=write("dim_company", built.company),
-        geography=write("dim_geography", built.geography),
-        issue=write("dim_issue", built.issue),
-    )
+    dims = build_dimensions(spark, staged, enriched, state_regions, as_of, finish=write)
     fact = write("fct_complaints", complaint_fact(enriched, dims, as_of))
     if database:
         publish(spark, database, build, location)
