@@ -39,7 +39,8 @@ def test_fact_uses_broadcast_lookups_and_no_python(spark):
     mart = build_mart(spark, tables.complaint_raw(spark, folder), tables.state_regions(spark, folder), mart_jobs.AS_OF)
     plan = plan_text(mart.fact)
     tree = plan.split("\n\n")[0]
-    assert tree.count("BroadcastHashJoin LeftOuter") == 4
+    # Four key lookups, plus the state-name lookup inside the geography dimension.
+    assert tree.count("BroadcastHashJoin LeftOuter") == 5
     assert "SortMergeJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
