@@ -47,6 +47,7 @@ def test_fact_uses_broadcast_lookups_and_no_python(spark):
 
 def test_staging_stays_in_whole_stage_codegen(spark):
     plan = plan_text(mart_jobs.stage_complaints_job(spark, data_dir("sf0.001")))
-    assert "WholeStageCodegen" in plan
+    # A leading "*" marks operators compiled by whole-stage code generation.
+    assert "* Project" in plan and "* Filter" in plan
     assert "Exchange" not in plan
     assert "EvalPython" not in plan
