@@ -99,7 +99,7 @@ def withdrawn_complaints_job(spark: SparkSession, data_dir: str) -> DataFrame:
     the chosen lines); nothing needs to be written to find the missing ids.
     """
     stored, lines = tables.complaint_raw(spark, data_dir), tables.feed_hits(spark, data_dir)
-    _, touched, records = landing.plan_feed(stored, lines)
+    _, touched, _, records = landing.plan_feed(landing.day_stats(stored), lines)
     return H.withdrawn(records, landing.replay(stored, records, touched))
 
 

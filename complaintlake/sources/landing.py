@@ -13,7 +13,9 @@ walks the runs in order to find every window and, for each touched day, the
 run whose lines end up there. The data plane is then one Spark job: the
 chosen lines are written with a dynamic partition overwrite (one commit for
 all replaced days), days left empty are dropped, and applied runs are
-appended to a ledger so a rerun skips them.
+appended to a ledger so a rerun skips them. The per-day summaries of the
+table are kept in a small statistics table next to it, so a daily load never
+rescans the whole table for its high-water mark.
 """
 
 from __future__ import annotations
@@ -77,14 +79,15 @@ def plan_runs(
     run_days: dict[int, dict[dt.date, dt.date | None]],
     lookback_days: int = LOOKBACK_DAYS,
     initial: dt.date = C.CALENDAR_START,
-) -> tuple[list[RunWindow], dict[dt.date, int | None]]:
+) -> tuple[list[RunWindow], dict[dt.date, int | None], dict[dt.date, dt.date | None]]:
     """Walks the runs in ascending id over per-day summaries.
 
     ``stored_days`` maps each stored day to its latest parsed date,
     ``runs`` lists (run id, run day, valid) and ``run_days`` maps a valid
-    run to its lines' days and latest dates. Returns each run's window and,
+    run to its lines' days and latest dates. Returns each run's window;
     for every day a window touched, the run whose lines the day ends with
-    (None when it ends empty). Days no window touched keep their stored rows.
+    (None when it ends empty; untouched days keep their stored rows); and
+    the per-day summaries of the table after all runs.
     """
     current: dict[dt.date, tuple[int | None, dt.date | None]] = {d: (None, m) for d, m in stored_days.items()}
     touched: dict[dt.date, int | None] = {}
@@ -104,7 +107,7 @@ def plan_runs(
                 current[day] = (run_id, latest)
                 touched[day] = run_id
         windows.append(RunWindow(run_id, run_day, "applied", start, end))
-    return windows, touched
+    return windows, touched, {day: latest for day, (_, latest) in current.items()}
 
 
 def create_landing_table(spark: SparkSession, table: str) -> None:
@@ -145,16 +148,47 @@ def replay(stored: DataFrame, records: DataFrame, touched: dict[dt.date, int | N
     return kept.unionByName(replacement_rows(records, touched))
 
 
+def day_stats(rows: DataFrame) -> dict[dt.date, dt.date | None]:
+    """Latest parsed ``date_received`` per stored day (one entry per day, small)."""
+    return {r["fetch_day"]: r["max_date"] for r in day_high_water(rows).collect()}
+
+
+def stats_table(table: str) -> str:
+    return f"{table}_day_stats"
+
+
+def load_day_stats(spark: SparkSession, table: str) -> dict[dt.date, dt.date | None]:
+    """Per-day summaries of the landing table, from its statistics table when it has one.
+
+    The statistics table is kept by this loader, so a daily load reads one row
+    per day instead of scanning ``date_received`` over the whole table; it is
+    rebuilt from the table when missing.
+    """
+    if spark.catalog.tableExists(stats_table(table)):
+        return {r["fetch_day"]: r["max_date"] for r in spark.table(stats_table(table)).collect()}
+    stats = day_stats(spark.table(table))
+    save_day_stats(spark, table, stats)
+    return stats
+
+
+def save_day_stats(spark: SparkSession, table: str, stats: dict[dt.date, dt.date | None]) -> None:
+    rows = spark.createDataFrame(sorted(stats.items()), "fetch_day date, max_date date")
+    rows.coalesce(1).write.mode("overwrite").saveAsTable(stats_table(table))
+
+
 def plan_feed(
-    stored: DataFrame,
+    stored_days: dict[dt.date, dt.date | None],
     lines: DataFrame,
     skip: set[int] = frozenset(),
     lookback_days: int = LOOKBACK_DAYS,
     initial: dt.date = C.CALENDAR_START,
-) -> tuple[list[RunWindow], dict[dt.date, int | None], DataFrame]:
-    """Plans the runs of ``lines`` against ``stored``; returns windows, touched days and valid records."""
+) -> tuple[list[RunWindow], dict[dt.date, int | None], dict[dt.date, dt.date | None], DataFrame]:
+    """Plans the runs of ``lines`` against a table's per-day summaries.
+
+    Returns the windows, the touched days with the run each ends with, the
+    per-day summaries after the runs, and the valid runs' normalized records.
+    """
     records = feed.valid_run_records(lines)
-    stored_days = {r["fetch_day"]: r["max_date"] for r in day_high_water(stored).collect()}
     runs = [
         (r["run_id"], r["run_day"], r["valid"])
         for r in feed.run_status(lines).collect()
@@ -163,8 +197,8 @@ def plan_feed(
     run_days: dict[int, dict[dt.date, dt.date | None]] = {}
     for r in day_high_water(records, ("run_id", "fetch_day")).collect():
         run_days.setdefault(r["run_id"], {})[r["fetch_day"]] = r["max_date"]
-    windows, touched = plan_runs(stored_days, runs, run_days, lookback_days, initial)
-    return windows, touched, records
+    windows, touched, after = plan_runs(stored_days, runs, run_days, lookback_days, initial)
+    return windows, touched, after, records
 
 
 def apply_feed(
@@ -190,7 +224,7 @@ def apply_feed(
         skip = applied_runs(spark, ledger)
     lines = lines.persist()
     try:
-        windows, touched, records = plan_feed(spark.table(table), lines, skip, lookback_days, initial)
+        windows, touched, after, records = plan_feed(load_day_stats(spark, table), lines, skip, lookback_days, initial)
         if touched:
             rows = replacement_rows(records, touched)
             # The overwrite mode must be set on the session that runs the write
@@ -204,6 +238,7 @@ def apply_feed(
             for day in sorted(d for d, run in touched.items() if run is None):
                 spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (fetch_day = DATE'{day.isoformat()}')")
             spark.catalog.refreshTable(table)
+            save_day_stats(spark, table, after)
     finally:
         lines.unpersist()
     if ledger and windows:
@@ -227,6 +262,8 @@ def copy_into_landing(spark: SparkSession, table: str, rows: DataFrame) -> None:
     """Creates the landing table and fills it with ``rows`` (an initial or migrated load)."""
     create_landing_table(spark, table)
     write_days(rows, table, overwrite=True)
+    spark.catalog.refreshTable(table)
+    save_day_stats(spark, table, day_stats(spark.table(table)))
 
 
 def landing_frame(spark: SparkSession, table: str) -> DataFrame:
