@@ -103,6 +103,19 @@ def withdrawn_complaints_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.withdrawn(records, landing.replay(stored, records, touched))
 
 
+def load_run_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per feed run: whether the daily load applies it and the day window it replaces.
+
+    These are the rows the loader records in its ledger when it applies the
+    runs to the stored table; planning them needs only per-day summaries.
+    """
+    stored, lines = tables.complaint_raw(spark, data_dir), tables.feed_hits(spark, data_dir)
+    windows, _, _, _ = landing.plan_feed(landing.day_stats(stored), lines)
+    return spark.createDataFrame(
+        [(w.run_id, w.run_day, w.status, w.load_start, w.load_end) for w in windows], landing.LEDGER_SCHEMA
+    )
+
+
 def feed_repeated_hits_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.repeated_hits(feed.normalize_records(tables.feed_hits(spark, data_dir), extra=("payload",)))
 

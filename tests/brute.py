@@ -73,17 +73,24 @@ def parse_day(text):
         return None
 
 
-def replay(stored: pd.DataFrame, lines: pd.DataFrame, lookback: int = 7, initial=dt.date(2020, 1, 1)) -> pd.DataFrame:
-    """Applies the runs one after the other, exactly as the load rules state."""
+def replay(stored: pd.DataFrame, lines: pd.DataFrame, lookback: int = 7, initial=dt.date(2020, 1, 1), windows=None) -> pd.DataFrame:
+    """Applies the runs one after the other, exactly as the load rules state.
+
+    When ``windows`` is a list, each run's (run id, status, start, end) is appended to it.
+    """
     table = stored[list(LANDING_TEXT_COLUMNS) + ["fetch_day", "loaded_at"]].copy()
     records = normalize(lines)
     for run_id in sorted(lines["run_id"].unique()):
         run = lines[lines["run_id"] == run_id]
         if any(reason(s, p) is not None for s, p in zip(run["http_status"], run["payload"])):
+            if windows is not None:
+                windows.append((int(run_id), "rejected", None, None))
             continue
         run_day = run["run_day"].iloc[0]
         dates = [d for d in (parse_day(t) for t in table["date_received"]) if d is not None]
         start = max(dates) - dt.timedelta(days=lookback) if dates else initial
+        if windows is not None:
+            windows.append((int(run_id), "applied", start, run_day))
         keep = ~table["fetch_day"].between(start, run_day)
         new = records[(records["run_id"] == run_id) & records["fetch_day"].between(start, run_day)]
         new = new[list(LANDING_TEXT_COLUMNS) + ["fetch_day"]].assign(loaded_at=new["fetched_at"].values)
