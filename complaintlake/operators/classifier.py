@@ -1,33 +1,33 @@
 """A product-category classifier that reads only the consumer's narrative.
 
 A Spark ML pipeline (tokenizer, hashed term frequencies, inverse document
-frequencies and a multinomial logistic regression) is fitted on training
-complaints and predicts the five category labels for held-out ones. Every
-stage is distributed: feature hashing needs no vocabulary pass and the
-regression is trained with partition-wise gradient aggregation.
+frequencies and multinomial naive Bayes) is fitted on training complaints
+and predicts the five category labels for held-out ones. Every stage is
+distributed: feature hashing needs no vocabulary pass, and naive Bayes
+trains in one aggregation of per-class feature sums.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Hashed vocabulary size; the gradient holds NUM_FEATURES x classes doubles per task.
-NUM_FEATURES = 1 << 17
+# Hashed vocabulary size; the model holds NUM_FEATURES x classes weights.
+NUM_FEATURES = 1 << 18
 
 
-def category_pipeline(num_features: int = NUM_FEATURES, max_iter: int = 40, reg: float = 0.001) -> Pipeline:
-    """Narrative text to product category: tokens, hashed TF-IDF, logistic regression."""
+def category_pipeline(num_features: int = NUM_FEATURES, smoothing: float = 0.5) -> Pipeline:
+    """Narrative text to product category: tokens, hashed TF-IDF, multinomial naive Bayes."""
     return Pipeline(
         stages=[
             StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="keep"),
             RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", minTokenLength=2),
             HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
-            IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-            LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", maxIter=max_iter, regParam=reg),
+            IDF(inputCol="tf", outputCol="features"),
+            NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=smoothing),
         ]
     )
 
