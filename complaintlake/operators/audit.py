@@ -1,8 +1,8 @@
 """Audits of the landing table: repeated ids, the latest stored version, per-day load health.
 
-Row-level duplicates are found by grouping on all stored columns; map-side
-partial aggregation collapses exact repeats before the shuffle, and the
-heavy full-row grouping only sees rows whose id is stored more than once.
+Row-level duplicates are found by grouping on all stored columns, but the
+heavy full-row grouping only sees rows that can be repeats: those whose id is
+stored more than once, or whose day, id and row hash are shared.
 """
 
 from __future__ import annotations
@@ -43,23 +43,50 @@ def raw_duplicate_report(raw: DataFrame) -> DataFrame:
     )
 
 
+def distinct_row_counts(raw: DataFrame, by: str = "fetch_day") -> DataFrame:
+    """Exact number of distinct rows (over all stored columns) per value of ``by``.
+
+    Identical rows share ``by``, the id text and a 64-bit hash of the whole
+    row, so only rows whose (``by``, id, hash) group holds more than one row
+    can be repeats. Those few are grouped on their full contents; every other
+    row counts as distinct without shuffling its columns.
+    """
+    fingerprint = F.xxhash64(*[F.col(c) for c in LANDING_COLUMNS])
+    keyed = raw.select(by, "complaint_id", fingerprint.alias("_h"))
+    groups = keyed.groupBy(by, "complaint_id", "_h").agg(F.count(F.lit(1)).alias("_n"))
+    singles = groups.where(F.col("_n") == 1).groupBy(by).agg(F.count(F.lit(1)).alias("_single"))
+    shared = groups.where(F.col("_n") > 1).select(by, "complaint_id", "_h")
+    candidates = raw.withColumn("_h", fingerprint).join(shared, [by, "complaint_id", "_h"], "left_semi")
+    multi = (
+        candidates.groupBy(*LANDING_COLUMNS).agg(F.count(F.lit(1)).alias("_m")).groupBy(by).agg(F.count(F.lit(1)).alias("_multi"))
+    )
+    return singles.join(multi, by, "full_outer").select(
+        by, (F.coalesce("_single", F.lit(0)) + F.coalesce("_multi", F.lit(0))).alias("distinct_rows")
+    )
+
+
 def raw_load_audit(raw: DataFrame) -> DataFrame:
     """Per requested day: rows, distinct ids, exact repeats, unusable ids and dates, off-day rows, last load."""
-    versions = raw.groupBy(*LANDING_COLUMNS).agg(F.count(F.lit(1)).alias("_mult"))
     parsed = C.parse_day("date_received")
-
-    def weighted(cond):
-        return F.sum(F.when(cond, F.col("_mult")).otherwise(F.lit(0)))
-
-    return versions.groupBy("fetch_day").agg(
-        F.sum("_mult").alias("rows"),
+    per_day = raw.groupBy("fetch_day").agg(
+        F.count(F.lit(1)).alias("rows"),
         F.countDistinct("complaint_id").alias("distinct_ids"),
-        (F.sum("_mult") - F.count(F.lit(1))).alias("repeated_rows"),
-        weighted(C.parse_complaint_id("complaint_id").isNull()).alias("bad_ids"),
-        weighted(parsed.isNull()).alias("bad_dates"),
-        weighted(parsed.isNotNull() & (parsed != F.col("fetch_day"))).alias("off_day"),
+        F.count_if(C.parse_complaint_id("complaint_id").isNull()).alias("bad_ids"),
+        F.count_if(parsed.isNull()).alias("bad_dates"),
+        F.count_if(parsed.isNotNull() & (parsed != F.col("fetch_day"))).alias("off_day"),
         F.max("loaded_at").alias("last_loaded_at"),
     )
+    distinct = distinct_row_counts(raw)
+    return per_day.join(distinct, "fetch_day", "left").select(
+        "fetch_day",
+        "rows",
+        "distinct_ids",
+        (F.col("rows") - F.coalesce("distinct_rows", F.lit(0))).alias("repeated_rows"),
+        "bad_ids",
+        "bad_dates",
+        "off_day",
+        "last_loaded_at",
+    )
 
 
 def latest_stored_version(raw: DataFrame) -> DataFrame:
