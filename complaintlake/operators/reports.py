@@ -134,8 +134,3 @@ def filter_star(
             continue
         star = star.where(F.col(column).isin(chosen))
     return star
-
-
-def option_values(options_frame: DataFrame, column: str) -> list:
-    """Collects one option list; option lists are small by nature (one entry per member)."""
-    return [row[column] for row in options_frame.collect()]

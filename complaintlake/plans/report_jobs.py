@@ -63,12 +63,17 @@ def state_options_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_options(rows: DataFrame) -> dict[str, list]:
-    """The three option lists of the dashboard's filters (small: one entry per member)."""
-    return {
-        "product_category": R.option_values(R.category_options(rows), "product_category"),
-        "year": R.option_values(R.year_options(rows), "year"),
-        "state_abbrev": R.option_values(R.state_options(rows), "state_abbrev"),
-    }
+    """The three option lists of the dashboard's filters, from one aggregation.
+
+    Each list holds one entry per category, year or state code, so the sets
+    built on every task and merged stay small whatever the number of rows.
+    """
+    sets = rows.agg(
+        F.array_sort(F.collect_set("product_category")).alias("product_category"),
+        F.array_sort(F.collect_set("year")).alias("year"),
+        F.array_sort(F.collect_set("state_abbrev")).alias("state_abbrev"),
+    ).first()
+    return {name: list(sets[name]) for name in ("product_category", "year", "state_abbrev")}
 
 
 def filtered_kpi_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,3 +105,31 @@ def test_daily_refresh_equals_checks_over_the_replayed_table(spark):
     tables.state_regions(spark, folder).write.parquet(f"{scratch}/state_regions.parquet")
     local = scratch[len("file:"):] if scratch.startswith("file:") else scratch
     assert_same_rows(results, quality_jobs.MART_QUALITY_SUITE_SQL, local)
+
+
+def test_dashboard_bundle_panels_equal_the_single_reports(spark):
+    from complaintlake.operators import reports as R
+    from complaintlake.plans import report_jobs
+
+    folder = data_dir("odd")
+    rows = insight_jobs.star(spark, folder)
+    bundle = report_jobs.dashboard_bundle(rows).collect()
+    selected = R.filter_star(
+        rows,
+        report_jobs.SELECTED_CATEGORIES,
+        report_jobs.SELECTED_YEARS,
+        report_jobs.SELECTED_STATES,
+        report_jobs.dashboard_options(rows),
+    )
+    panel = {}
+    for r in bundle:
+        panel.setdefault(r["panel"], []).append(r)
+    kpi = R.kpi_summary(selected).first()
+    assert panel["kpi_total"][0]["complaint_count"] == kpi["total_complaints"]
+    assert panel["kpi_timely"][0]["value"] == kpi["pct_timely"]
+    top = [(r["product"], r["complaint_count"]) for r in R.top_products(selected).collect()]
+    assert [(r["label"], r["complaint_count"]) for r in sorted(panel["top_products"], key=lambda r: r["position"])] == top
+    months = sum(r["complaint_count"] for r in panel["monthly_volume"])
+    assert months == kpi["total_complaints"]
+    options = report_jobs.dashboard_options(rows)
+    assert [r["label"] for r in sorted(panel["options_state_abbrev"], key=lambda r: r["position"])] == options["state_abbrev"]
