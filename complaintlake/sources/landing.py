@@ -188,12 +188,14 @@ def plan_feed(
     Returns the windows, the touched days with the run each ends with, the
     per-day summaries after the runs, and the valid runs' normalized records.
     """
-    records = feed.valid_run_records(lines)
     runs = [
         (r["run_id"], r["run_day"], r["valid"])
         for r in feed.run_status(lines).collect()
         if r["run_id"] not in skip
     ]
+    # One id per run to apply: a short list, so a plain IN filter selects their records.
+    valid_ids = [run_id for run_id, _, valid in runs if valid]
+    records = feed.normalize_records(lines, ("run_day", "fetched_at")).where(F.col("run_id").isin(valid_ids))
     run_days: dict[int, dict[dt.date, dt.date | None]] = {}
     for r in day_high_water(records, ("run_id", "fetch_day")).collect():
         run_days.setdefault(r["run_id"], {})[r["fetch_day"]] = r["max_date"]

@@ -1,11 +1,13 @@
 """Continuous form of the daily load: feed files are read as a stream and applied run by run.
 
-Each micro-batch holds the lines of the feed files that arrived since the
-last one. ``foreachBatch`` applies its runs in ascending id, each as its own
-window replacement, so every run is committed to the landing table on its
-own. The stream's checkpoint records which files were consumed; the load
-ledger records which runs were applied, so a batch replayed after a restart
-skips runs it already committed and no run is lost or applied twice.
+Each micro-batch holds the lines of up to ``files_per_batch`` feed files,
+one file per run, in arrival order. ``foreachBatch`` hands them to the
+landing loader, which plans the batch's runs in ascending id (each run's
+window sees the runs before it) and commits them together, so a run is
+never split across commits. A run must therefore arrive as one file. The
+stream's checkpoint records which files were consumed; the load ledger
+records which runs were applied, so a batch replayed after a restart skips
+runs it already committed and no run is lost or applied twice.
 Revisions and withdrawals are reflected because every run replaces whole
 days, unlike watermark deduplication, which would keep first versions.
 """
@@ -13,7 +15,6 @@ days, unlike watermark deduplication, which would keep first versions.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from complaintlake.sources import landing
@@ -21,10 +22,8 @@ from complaintlake.sources.tables import FEED_HITS_SCHEMA
 
 
 def apply_batch(spark: SparkSession, table: str, ledger: str, batch: DataFrame) -> None:
-    """Applies the runs of one micro-batch, one commit per run, in ascending run id."""
-    run_ids = sorted(r["run_id"] for r in batch.select("run_id").distinct().collect())
-    for run_id in run_ids:
-        landing.apply_feed(spark, table, batch.where(F.col("run_id") == run_id), ledger)
+    """Applies the runs of one micro-batch in ascending run id, in one commit."""
+    landing.apply_feed(spark, table, batch, ledger)
 
 
 def start_feed_stream(
@@ -33,10 +32,10 @@ def start_feed_stream(
     table: str,
     ledger: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 4,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Starts the stream from a folder of feed files (one or more per run) into the landing table.
+    """Starts the stream from a folder of feed files (one file per run) into the landing table.
 
     With ``available_now`` the query processes everything present and stops;
     otherwise it keeps polling for new runs.
