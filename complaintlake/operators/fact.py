@@ -99,17 +99,23 @@ def complaint_fact(
         product,
         (F.col("_product") == F.col("_dp")) & (F.col("_sub_product") == F.col("_dsp")),
         max_broadcast_rows=max_broadcast_rows,
+        keys=[("_product", "_dp"), ("_sub_product", "_dsp")],
     )
     company = dims.company.select("company_key", F.col("company_name").alias("_dc"))
-    rows = lookup(rows, company, F.col("_company") == F.col("_dc"), max_broadcast_rows=max_broadcast_rows)
+    rows = lookup(
+        rows, company, F.col("_company") == F.col("_dc"), max_broadcast_rows=max_broadcast_rows, keys=[("_company", "_dc")]
+    )
     geography = dims.geography.select("state_key", F.col("state_abbrev").alias("_ds"))
-    rows = lookup(rows, geography, F.col("_state") == F.col("_ds"), max_broadcast_rows=max_broadcast_rows)
+    rows = lookup(
+        rows, geography, F.col("_state") == F.col("_ds"), max_broadcast_rows=max_broadcast_rows, keys=[("_state", "_ds")]
+    )
     issue = dims.issue.select("issue_key", F.col("issue").alias("_di"), F.col("sub_issue").alias("_dsi"))
     rows = lookup(
         rows,
         issue,
         (F.col("_issue") == F.col("_di")) & (F.col("_sub_issue") == F.col("_dsi")),
         max_broadcast_rows=max_broadcast_rows,
+        keys=[("_issue", "_di"), ("_sub_issue", "_dsi")],
     )
     return rows.select(*FACT_COLUMNS)
 

@@ -71,7 +71,40 @@ def lookup(
     condition: Column | list[str],
     how: str = "left",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    keys: list[tuple[str, str]] | None = None,
+    hot_share: float = 0.001,
 ) -> DataFrame:
-    """Joins a dimension to a fact, broadcasting it only when its size is proven small."""
-    side = F.broadcast(dim) if fits_broadcast(dim, max_broadcast_rows) else dim
-    return fact.join(side, condition, how)
+    """Left-joins a dimension to a fact, broadcasting it only when its size is proven small.
+
+    When the dimension is too large to broadcast and the equi-join ``keys``
+    (fact column, dimension column) are given, the fact is split so that no
+    key value lands in one task with a large share of the rows: rows with a
+    NULL key cannot match and skip the join; rows whose key holds more than
+    ``hot_share`` of the fact (at most ``1 / hot_share`` values, so a bounded
+    set) join a broadcast slice of the dimension; only the remaining rows
+    take the shuffle join.
+    """
+    if fits_broadcast(dim, max_broadcast_rows):
+        return fact.join(F.broadcast(dim), condition, how)
+    if keys is None or how != "left":
+        return fact.join(dim, condition, how)
+    # The fact feeds several branches below; a reliable checkpoint computes it once.
+    ensure_checkpoint_dir(fact.sparkSession)
+    fact = fact.checkpoint(eager=True)
+    fact_cols = [f for f, _ in keys]
+    has_key = None
+    for c in fact_cols:
+        present = F.col(c).isNotNull()
+        has_key = present if has_key is None else has_key & present
+    keyed, unkeyed = fact.where(has_key), fact.where(~has_key)
+    counts = keyed.groupBy(*fact_cols).agg(F.count(F.lit(1)).alias("_rows"))
+    total = counts.agg(F.sum("_rows")).first()[0] or 0
+    hot = counts.where(F.col("_rows") > F.lit(max(1, int(total * hot_share)))).select(*fact_cols)
+    hot_fact = keyed.join(F.broadcast(hot), fact_cols, "left_semi")
+    cold_fact = keyed.join(F.broadcast(hot), fact_cols, "left_anti")
+    hot_keys = hot.select(*[F.col(f).alias(d) for f, d in keys])
+    hot_dim = dim.join(F.broadcast(hot_keys), [d for _, d in keys], "left_semi")
+    joined_hot = hot_fact.join(F.broadcast(hot_dim), condition, "left")
+    joined_cold = cold_fact.join(dim, condition, "left")
+    no_match = unkeyed.select(*fact.columns, *[F.lit(None).cast(t).alias(n) for n, t in dim.dtypes])
+    return joined_hot.unionByName(joined_cold).unionByName(no_match)
