@@ -124,3 +124,16 @@ def test_date_key(spark):
     df = spark.createDataFrame([(dt.date(2020, 3, 1),)], "d date")
     assert df.select(C.date_key("d").alias("k")).first()["k"] == 20200301
     assert df.select(F.lit(1)).count() == 1
+
+
+def test_quarantined_and_staged_rows_account_for_every_landing_row(spark):
+    from compare import data_dir
+    from complaintlake.plans import mart_jobs
+    from complaintlake.sources import tables
+
+    folder = data_dir("odd")
+    raw = tables.complaint_raw(spark, folder).count()
+    staged = mart_jobs.stage_complaints_job(spark, folder).count()
+    rejected = mart_jobs.invalid_complaint_rows_job(spark, folder)
+    assert staged + rejected.count() == raw
+    assert {r[0] for r in rejected.select("reason").distinct().collect()} <= {"empty", "not_integer"}
