@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from complaintlake.llm import bpe, exact_dedup, language_id, line_dedup, lm_scoring, mixing, token_files
+from complaintlake.llm import bpe, exact_dedup, language_id, line_dedup, lm_scoring, minhash_dedup, mixing, nearest, substring_dedup, token_files
 from complaintlake.session import new_workspace
 
 
@@ -67,3 +67,20 @@ def lm_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir)
     scored = lm_scoring.score_texts(docs, docs.where(~in_fold("doc_id", 7, 2)))
     return scored.withColumn("held_out", in_fold("doc_id", 7, 2)).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates of every document, by two-word shingles with an overlap of 80%."""
+    return minhash_dedup.near_duplicates(documents(spark, data_dir), words=2)
+
+
+def nearest_neighbours_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return nearest.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0)
+
+
+def substring_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document keeps once 50-byte strings of earlier documents are removed."""
+    left = substring_dedup.remove_repeated_strings(documents(spark, data_dir))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -51,40 +51,23 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...], share: float, m
     return weighed.select("source", "source_size", target.alias("target"))
 
 
-def mix_sources(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    source_col: str = "source",
-    weights: tuple[int, ...] = (5, 2, 1),
-    share: float = 1.5,
-    max_repeats: int = 2,
-) -> DataFrame:
-    """How often each document goes into a mix that gives every source its target size.
+def spot(id_col: Column, text: Column) -> Column:
+    """A document's place between 0 and 2**HASH_BITS; it depends on id and text alone, so reruns agree."""
+    return F.shiftrightunsigned(F.xxhash64(id_col, F.xxhash64(text)), 64 - HASH_BITS)
 
-    A source whose target is k times its size and a remainder takes every
-    document k times, and those whose hash lies below the source's threshold
-    once more. The threshold comes from a histogram of sizes by source and
-    hash bucket: the bucket that holds it is split again and again until it
-    holds one document, so a source ends within half a document of its target,
-    and nothing is sorted. Budgets are nested: a larger target keeps every
-    document of a smaller one. The hash depends on id and text alone, so
-    reruns agree.
 
-    Returns ``id_col``, ``source_col``, ``size`` (words), ``source_size``,
-    ``target``, ``repeats`` and ``taken`` (``size`` times ``repeats``), one row
-    per input row. A null text has size 0, null is a source of its own, and
-    rows that repeat both id and text share their fate.
+def source_plan(sized: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, max_repeats: int = 2) -> DataFrame:
+    """How often each source's documents go into a mix that gives every source its target size.
+
+    ``sized`` holds ``source``, ``size`` and ``spot`` of every document. A source
+    whose target is k times its size and a remainder takes every document k
+    times (``full``), and those whose spot lies below ``threshold`` once more.
+    The threshold comes from a histogram of sizes by source and hash bucket: the
+    bucket that holds it is split again and again until it holds one document,
+    so a source ends within half a document of its target, and nothing is
+    sorted. Budgets are nested: a larger target keeps every document of a
+    smaller one. Returns one row per source (``of``).
     """
-    sized = stored(
-        docs.select(
-            F.col(id_col).alias("id"),
-            F.col(source_col).alias("source"),
-            word_count(F.col(text_col)).alias("size"),
-            F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.xxhash64(text_col)), 64 - HASH_BITS).alias("spot"),
-        ),
-        "document-sizes",
-    )
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, max_repeats)
     full = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     targets = targets.withColumn("full", full.cast("long"))
@@ -113,10 +96,46 @@ def mix_sources(
     nearer = (F.col("rest") - F.col("below")) * 2 >= F.col("words")
     shift = HASH_BITS - bits
     limits = found.select("source", F.shiftleft(F.col("prefix") + F.when(nearer, 1).otherwise(0), shift).alias("threshold"))
-    plan = targets.join(limits.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left").select(
+    return targets.join(limits.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left").select(
         F.col("source").alias("of"), "source_size", "target", "full", F.coalesce("threshold", F.lit(0)).alias("threshold")
     )
-    repeats = F.col("full") + F.when(F.col("spot") < F.col("threshold"), 1).otherwise(0)
+
+
+def repeats() -> Column:
+    """How often a document of a row with ``spot``, ``full`` and ``threshold`` is taken."""
+    return F.col("full") + F.when(F.col("spot") < F.col("threshold"), 1).otherwise(0)
+
+
+def mix_sources(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    weights: tuple[int, ...] = (5, 2, 1),
+    share: float = 1.5,
+    max_repeats: int = 2,
+) -> DataFrame:
+    """The part each document has in a mix of sources (see ``source_targets`` and ``source_plan``).
+
+    Returns ``id_col``, ``source_col``, ``size`` (words), ``source_size``,
+    ``target``, ``repeats`` and ``taken`` (``size`` times ``repeats``), one row
+    per input row. A null text has size 0, null is a source of its own, and
+    rows that repeat both id and text share their fate.
+    """
+    sized = stored(
+        docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"), spot(F.col(id_col), F.col(text_col)).alias("spot")),
+        "document-sizes",
+    )
+    plan = source_plan(sized, weights, share, max_repeats)
     return sized.join(plan, F.col("source").eqNullSafe(F.col("of"))).select(
-        F.col("id").alias(id_col), F.col("source").alias(source_col), "size", "source_size", "target", repeats.alias("repeats"), (F.col("size") * repeats).alias("taken")
+        F.col("id").alias(id_col), F.col("source").alias(source_col), "size", "source_size", "target", repeats().alias("repeats"), (F.col("size") * repeats()).alias("taken")
     )
+
+
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
+    """The mix itself: the rows of ``docs``, each as often as the mix takes it (not at all, once or more)."""
+    sized = docs.select(F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"), spot(F.col(id_col), F.col(text_col)).alias("spot"))
+    plan = source_plan(stored(sized, "document-sizes"), **options)
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), F.col(source_col).alias("source"), spot(F.col(id_col), F.col(text_col)).alias("spot"))
+    times = rows.join(plan, F.col("source").eqNullSafe(F.col("of"))).select("row", F.explode(F.sequence(F.lit(0).cast("long"), repeats())).alias("copy"))
+    return times.where("copy > 0").select("row.*")
