@@ -18,6 +18,7 @@ def _star(edges: DataFrame, small: bool) -> DataFrame:
     near = edges if small else edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
     # near: (high = node, low = neighbour)
     least = near.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least")).select("node", F.least("node", "least").alias("least"))
+    least = stored(least, "components")
     joined = near.join(least, F.col("high") == F.col("node"))
     if small:
         moved = joined.select(F.col("low").alias("high"), F.col("least").alias("low")).unionByName(least.select(F.col("node").alias("high"), F.col("least").alias("low")))

@@ -95,7 +95,7 @@ def _families(signed: DataFrame) -> DataFrame:
     """
     banded = signed.where("key is not null").select("key", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("key").alias("pivot"), F.max("key").alias("last")).where("pivot <> last").select("band", "pivot")
-    pairs = banded.join(buckets, "band").where("key <> pivot").select("key", "pivot").distinct()
+    pairs = banded.join(stored(buckets, "buckets"), "band").where("key <> pivot").select("key", "pivot").distinct()
     pairs = stored(pairs, "candidates")
     used = pairs.select("key").unionByName(pairs.select(F.col("pivot").alias("key"))).distinct()
     sketches = signed.select("key", "sketch").join(used, "key", "left_semi").groupBy("key").agg(F.min("sketch").alias("sketch"))

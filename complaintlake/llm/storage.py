@@ -11,7 +11,10 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """Writes ``df`` to a new Parquet table in the cluster's shared folder and reads it back.
 
     The table ends the lineage: a lost executor costs the tasks that read it,
-    not the jobs that made it. Its schema is passed on, so empty tables work.
+    not the jobs that made it. It also hides how the table was partitioned: a
+    join to aggregated rows then shuffles both sides anew, which lets adaptive
+    execution split the rows of a frequent key over several tasks. The schema is
+    passed on, so empty tables work.
     """
     path = new_workspace(df.sparkSession, label)
     df.write.parquet(path)

@@ -85,6 +85,7 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     kind = texts.schema["id"].dataType.simpleString()
     runs = stored(texts.where("id is not null").mapInArrow(find_runs, f"id {kind}, text_hash long, start int, count int, filed long, digest long"), "runs")
     same = runs.groupBy("filed", "digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    same = stored(same, "different-runs")
     whole = runs.join(same.where("first < last"), ["filed", "digest"]).where("id > first")
     spans = whole.select("id", "text_hash", "start", (F.col("start") + F.col("count") + length - 1).alias("end"))
 
@@ -103,6 +104,7 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     strings = distinct_texts.join(by_text.hint("shuffle_hash"), ["id", "text_hash"]).mapInArrow(find_strings, f"id {kind}, text_hash long, start int, string long")
     strings = stored(strings, "strings")
     holders = strings.groupBy("string").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("string", "first")
+    holders = stored(holders, "repeated-strings")
     single = strings.join(holders, "string").where("id > first").select("id", "text_hash", "start", (F.col("start") + length).alias("end"))
 
     covered = spans.unionByName(single).groupBy("id", "text_hash").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
