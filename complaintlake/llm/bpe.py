@@ -26,7 +26,11 @@ from complaintlake.llm.text_batches import slices
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Entries of a worker's lookup of chunks; a full lookup starts anew.
-MAX_CHUNKS = 400_000
+MAX_CHUNKS = 900_000
+
+# How lists of ids are written as text to cut them: ids as characters from
+# FIRST_ID on, a mark between two texts and one before each chunk.
+FIRST_ID, TEXT_END, CHUNK_START = 0x10000, 1, 2
 
 # Longer pieces (text without any break) are contracted in Python with a heap:
 # the query takes as many rounds as a piece has merges.
@@ -133,7 +137,7 @@ class RankCoder:
         self.starts_chunk = np.zeros(max(ranks.values()) + 1, bool)
         self.starts_chunk[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
         self.lookup = ChunkLookup(self._encode_chunks)
-        self.decoded: dict[bytes, bytes] = {}
+        self.decoded: dict[str, bytes] = {}
 
     def _table(self, name: str, columns: dict) -> None:
         rows = pa.table(columns)
@@ -176,23 +180,25 @@ class RankCoder:
         Ids are cut before tokens that start with a blank; cuts don't change
         what is decoded, and most stretches have been decoded before.
         """
-        cut = []
-        for ids in encoded:
-            starts = np.flatnonzero(self.starts_chunk[np.frombuffer(ids, "<u4")]) * 4
-            ends = [*starts.tolist(), len(ids)]
-            cut.append([ids[: ends[0]], *map(ids.__getitem__, map(slice, ends[:-1], ends[1:]))] if len(ids) else [])
+        ids = np.frombuffer(b"".join(encoded), "<u4")
+        ends = np.cumsum([len(x) // 4 for x in encoded])[:-1]
+        starts = np.flatnonzero(self.starts_chunk[ids])
+        # One character for each id, so that strings can be split in one go.
+        marks = np.concatenate([np.full(len(ends), TEXT_END), np.full(len(starts), CHUNK_START)])
+        spelled = np.insert(ids + FIRST_ID, np.concatenate([ends, starts]), marks).astype("<u4").tobytes().decode("utf-32-le")
+        cut = [text.split(chr(CHUNK_START)) for text in spelled.split(chr(TEXT_END))]
         if len(self.decoded) > MAX_CHUNKS:
-            self.decoded = {b"": b""}
-        self.decoded[b""] = b""
+            self.decoded = {}
+        self.decoded[""] = b""
         new = list(set().union(*cut) - self.decoded.keys())
         for at in range(0, len(new), 50_000):
             some = new[at : at + 50_000]
-            sizes = np.array([len(ids) // 4 for ids in some])
+            sizes = np.array([len(chunk) for chunk in some])
             first = np.cumsum(sizes) - sizes
             spots = (np.repeat(np.arange(len(some)), sizes) << 32) + np.arange(sizes.sum()) - np.repeat(first, sizes)
-            self._table("chunk_ids", {"spot": spots, "token": np.frombuffer(b"".join(some), "<u4").astype(np.int32)})
-            for ids, text in zip(some, self.db.sql(DECODE).to_arrow_table()["bytes"].to_pylist(), strict=True):
-                self.decoded[ids] = (np.frombuffer(text.encode("utf-16-le"), "<u2") - 256).astype(np.uint8).tobytes()
+            self._table("chunk_ids", {"spot": spots, "token": np.frombuffer("".join(some).encode("utf-32-le"), "<i4") - FIRST_ID})
+            for chunk, text in zip(some, self.db.sql(DECODE).to_arrow_table()["bytes"].to_pylist(), strict=True):
+                self.decoded[chunk] = (np.frombuffer(text.encode("utf-16-le"), "<u2") - 256).astype(np.uint8).tobytes()
         find = self.decoded.__getitem__
         return [b"".join(map(find, chunks)) for chunks in cut]
 
