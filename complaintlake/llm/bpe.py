@@ -80,7 +80,7 @@ class ChunkLookup:
 
     def __init__(self, encode_new: Callable[[list[str]], list[bytes]]):
         self.encode_new = encode_new
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes | bool] = {}  # False: may be cut wrongly
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         # The usual text has single blanks between words, so each is cut at its blanks first.
@@ -97,23 +97,34 @@ class ChunkLookup:
         """Each text's ids; None if it has white space behind a blank, where a cut may be wrong."""
         for chunks in chunked:
             chunks[0] = FIRST + chunks[0]
-        new = set().union(*chunked) - self.known.keys()
-        if not sure:
-            odd = {chunk for chunk in new if not chunk or chunk[0].isspace()}
-            self.known.update(dict.fromkeys(odd))
-            new -= odd
-        if new:
-            new = list(new)
-            self.known.update(zip(new, self.encode_new(new), strict=True))
-        find, out = self.known.__getitem__, []
-        for chunks in chunked:
+
+        def ids_of(new: list[str]) -> list[bytes | bool]:
+            odd = set() if sure else {chunk for chunk in new if not chunk or chunk[0].isspace()}
+            ids = iter(self.encode_new(fine) if (fine := [chunk for chunk in new if chunk not in odd]) else [])
+            return [False if chunk in odd else next(ids) for chunk in new]
+
+        out = []
+        for ids in look_up(self.known, chunked, ids_of):
             try:
-                out.append(b"".join(map(find, chunks)))
+                out.append(b"".join(ids))
             except TypeError:
                 out.append(None)
         return out
 
 
+def look_up(known: dict, rows: list[list], make: Callable[[list], list]) -> list[list]:
+    """Each item's value; values not in ``known`` are made for all rows at once and kept there."""
+    found = [list(map(known.get, items)) for items in rows]
+    open_places = [(i, [k for k, value in enumerate(values) if value is None]) for i, values in enumerate(found) if None in values]
+    new = list({rows[i][k] for i, places in open_places for k in places})
+    if new:
+        known.update(zip(new, make(new), strict=True))
+    for i, places in open_places:
+        for k in places:
+            found[i][k] = known[rows[i][k]]
+    return found
+
+
 #: Marks a chunk that begins a text and so has no blank before it; texts can't hold a lone surrogate.
 FIRST = "\ud800"
 BEFORE_WORD = regex.compile(r" (?=\S)")
@@ -189,18 +200,20 @@ class RankCoder:
         cut = [text.split(chr(CHUNK_START)) for text in spelled.split(chr(TEXT_END))]
         if len(self.decoded) > MAX_CHUNKS:
             self.decoded = {}
-        self.decoded[""] = b""
-        new = list(set().union(*cut) - self.decoded.keys())
-        for at in range(0, len(new), 50_000):
-            some = new[at : at + 50_000]
-            sizes = np.array([len(chunk) for chunk in some])
+        return [b"".join(found) for found in look_up(self.decoded, cut, self._decode_chunks)]
+
+    def _decode_chunks(self, chunks: list[str]) -> list[bytes]:
+        out = [b""] * len(chunks)
+        full = [i for i, chunk in enumerate(chunks) if chunk]
+        for at in range(0, len(full), 50_000):
+            some = full[at : at + 50_000]
+            sizes = np.array([len(chunks[i]) for i in some])
             first = np.cumsum(sizes) - sizes
             spots = (np.repeat(np.arange(len(some)), sizes) << 32) + np.arange(sizes.sum()) - np.repeat(first, sizes)
-            self._table("chunk_ids", {"spot": spots, "token": np.frombuffer("".join(some).encode("utf-32-le"), "<i4") - FIRST_ID})
-            for chunk, text in zip(some, self.db.sql(DECODE).to_arrow_table()["bytes"].to_pylist(), strict=True):
-                self.decoded[chunk] = (np.frombuffer(text.encode("utf-16-le"), "<u2") - 256).astype(np.uint8).tobytes()
-        find = self.decoded.__getitem__
-        return [b"".join(map(find, chunks)) for chunks in cut]
+            self._table("chunk_ids", {"spot": spots, "token": np.frombuffer("".join(chunks[i] for i in some).encode("utf-32-le"), "<i4") - FIRST_ID})
+            for i, text in zip(some, self.db.sql(DECODE).to_arrow_table()["bytes"].to_pylist(), strict=True):
+                out[i] = (np.frombuffer(text.encode("utf-16-le"), "<u2") - 256).astype(np.uint8).tobytes()
+        return out
 
 
 def contract_long(piece: bytes, ranks: dict[bytes, int]) -> bytes:
