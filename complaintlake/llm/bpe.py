@@ -99,7 +99,7 @@ class ChunkLookup:
             chunks[0] = FIRST + chunks[0]
 
         def ids_of(new: list[str]) -> list[bytes | bool]:
-            odd = set() if sure else {chunk for chunk in new if not chunk or chunk[0].isspace()}
+            odd = set() if sure else {chunk for chunk in new if not chunk or WHITE.match(chunk)}
             ids = iter(self.encode_new(fine) if (fine := [chunk for chunk in new if chunk not in odd]) else [])
             return [False if chunk in odd else next(ids) for chunk in new]
 
@@ -128,6 +128,7 @@ def look_up(known: dict, rows: list[list], make: Callable[[list], list]) -> list
 #: Marks a chunk that begins a text and so has no blank before it; texts can't hold a lone surrogate.
 FIRST = "\ud800"
 BEFORE_WORD = regex.compile(r" (?=\S)")
+WHITE = regex.compile(r"\s")
 
 
 def chunk_text(chunk: str) -> str:

@@ -179,7 +179,7 @@ def _from_blocks(vectors: DataFrame, asked: DataFrame, k: int) -> DataFrame:
     # At most about MOST_BLOCKS rows.
     outlines = blocks.groupBy("block").applyInPandas(outline, "block long, center binary, radius double").toPandas()
     if not len(outlines):
-        return asked.select("query", F.lit(None).cast("array<long>").alias("ids"), "least").limit(0)
+        return asked.select("query", F.lit(None).cast("array<long>").alias("ids"), F.col("least").alias("score")).limit(0)
     shared = vectors.sparkSession.sparkContext.broadcast((outlines["block"].to_numpy(), _matrix(outlines["center"]), outlines["radius"].to_numpy()))
 
     def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
