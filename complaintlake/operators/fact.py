@@ -130,13 +130,13 @@ def complaint_star(
     date = dims.date.select(
         F.col("date_key").alias("_k_date"), "full_date", "year", "month", "is_covid_period", "is_rate_hike_period"
     )
-    star = lookup(fact, date, F.col("date_key") == F.col("_k_date"), max_broadcast_rows=max_broadcast_rows)
+    star = lookup(fact, date, F.col("date_key") == F.col("_k_date"), max_broadcast_rows=max_broadcast_rows, keys=[("date_key", "_k_date")])
     product = dims.product.select(F.col("product_key").alias("_k_product"), "product", "sub_product", "product_category")
-    star = lookup(star, product, F.col("product_key") == F.col("_k_product"), max_broadcast_rows=max_broadcast_rows)
+    star = lookup(star, product, F.col("product_key") == F.col("_k_product"), max_broadcast_rows=max_broadcast_rows, keys=[("product_key", "_k_product")])
     company = dims.company.select(F.col("company_key").alias("_k_company"), "company_name")
-    star = lookup(star, company, F.col("company_key") == F.col("_k_company"), max_broadcast_rows=max_broadcast_rows)
+    star = lookup(star, company, F.col("company_key") == F.col("_k_company"), max_broadcast_rows=max_broadcast_rows, keys=[("company_key", "_k_company")])
     geography = dims.geography.select(F.col("state_key").alias("_k_state"), "state_abbrev", "state_name", "region")
-    star = lookup(star, geography, F.col("state_key") == F.col("_k_state"), max_broadcast_rows=max_broadcast_rows)
+    star = lookup(star, geography, F.col("state_key") == F.col("_k_state"), max_broadcast_rows=max_broadcast_rows, keys=[("state_key", "_k_state")])
     return star.select(*FACT_COLUMNS, *STAR_ATTRIBUTES)
 
 

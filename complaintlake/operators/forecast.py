@@ -2,7 +2,7 @@
 
 Each category's monthly history is zero-filled (months are generated per
 category with ``sequence`` and ``explode``), a least-squares line is fitted
-over the most recent months with the built-in ``regr_slope`` and
+over the whole history with the built-in ``regr_slope`` and
 ``regr_intercept`` aggregates, and the next months are extrapolated. The
 residual spread gives an approximate 80% band. Everything is an aggregation
 over (category, month) counts, so it scales with the number of categories
@@ -22,13 +22,15 @@ from complaintlake.functions import columns as C
 BAND_Z = 1.2816
 
 
-def monthly_history(star: DataFrame, first_month: dt.date, last_month: dt.date) -> DataFrame:
-    """Rows per non-NULL category and month, every month from first to last present (0 when none)."""
+def monthly_history(star: DataFrame, last_month: dt.date) -> DataFrame:
+    """Rows per non-NULL category and month, from the earliest month of any to the last one (0 when none)."""
     dated = star.where(F.col("year").isNotNull() & F.col("product_category").isNotNull())
     counts = dated.groupBy("product_category", C.month_index("year", "month").alias("m")).agg(
         F.count(F.lit(1)).alias("_n")
     )
-    first, last = first_month.year * 12 + first_month.month - 1, last_month.year * 12 + last_month.month - 1
+    last = last_month.year * 12 + last_month.month - 1
+    counts = counts.where(F.col("m") <= last)
+    first = counts.agg(F.min("m")).first()[0] or last
     grid = counts.select("product_category").distinct().select(
         "product_category", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("m")
     )
@@ -37,16 +39,14 @@ def monthly_history(star: DataFrame, first_month: dt.date, last_month: dt.date)
     )
 
 
-def complaint_volume_forecast(star: DataFrame, as_of: dt.date, horizon: int = 3, history_months: int = 24) -> DataFrame:
+def complaint_volume_forecast(star: DataFrame, as_of: dt.date, horizon: int = 3) -> DataFrame:
     """Next ``horizon`` months per category: trend forecast with an 80% band.
 
-    The fit uses the ``history_months`` complete months ending with the
-    as-of month; forecasts are never negative.
+    The fit uses every complete month up to the as-of month; forecasts are
+    never negative.
     """
     last = as_of.replace(day=1)
-    first_index = last.year * 12 + last.month - 1 - (history_months - 1)
-    first = dt.date(first_index // 12, first_index % 12 + 1, 1)
-    history = monthly_history(star, first, last)
+    history = monthly_history(star, last)
     fit = history.groupBy("product_category").agg(
         F.regr_slope("y", "m").alias("slope"), F.regr_intercept("y", "m").alias("intercept")
     )

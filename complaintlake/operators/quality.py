@@ -236,7 +236,3 @@ def orphan_key_violations(tables: dict[str, DataFrame], suite: Sequence[Check] =
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def empty_results(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], RESULT_SCHEMA)

@@ -36,5 +36,5 @@ def narrative_category_classifier_job(spark: SparkSession, data_dir: str) -> Dat
 
 
 def complaint_volume_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next quarter's monthly counts per category from the last two years of history."""
+    """Next quarter's monthly counts per category from the whole monthly history."""
     return complaint_volume_forecast(star(spark, data_dir), AS_OF)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from complaintlake.operators.keys import fits_broadcast
+from complaintlake.session import session_conf
 from complaintlake.sources.tables import LANDING_TEXT_COLUMNS
 
 # Landing columns read from a differently named feed field; every other
@@ -36,9 +37,19 @@ REASONS: tuple[str, ...] = ("http_status", "empty", "malformed", "no_source")
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
-    """Adds ``_doc`` (the parsed payload, NULL when malformed) and ``_source`` (declared struct)."""
-    doc = F.try_parse_json(F.col("payload"))
-    return lines.withColumn("_doc", doc).withColumn("_source", F.try_variant_get(F.col("_doc"), "$._source", SOURCE_SCHEMA))
+    """Adds ``_doc`` (the parsed payload, NULL when malformed) and ``_source`` (declared struct).
+
+    The parser stops after the first JSON value and would ignore what follows.
+    So the payload is parsed inside an object whose last field must be reached:
+    text or a second hit behind the first makes the line malformed. Of a
+    repeated key the last value counts.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit('{"line":'), F.col("payload"), F.lit(',"line_end":1}')))
+    with session_conf(lines.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        parsed = lines.withColumn("_wrapped", wrapped)
+    whole = F.try_variant_get("_wrapped", "$.line_end", "int") == 1
+    parsed = parsed.withColumn("_doc", F.when(whole, F.try_variant_get("_wrapped", "$.line", "variant"))).drop("_wrapped")
+    return parsed.withColumn("_source", F.try_variant_get(F.col("_doc"), "$._source", SOURCE_SCHEMA))
 
 
 def reason(parsed: DataFrame) -> Column:
@@ -85,8 +96,11 @@ def landing_value(value: Column) -> Column:
 
 
 def normalize_records(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """One row per usable hit: line_id, run_id, fetch_day and the 18 landing columns as text."""
-    usable = validated_lines(lines).where(F.col("reason").isNull())
+    """One row per line whose payload holds a record: line_id, run_id, fetch_day and the 18 landing columns as text.
+
+    The HTTP status decides whether a run may be applied, not whether a payload can be read.
+    """
+    usable = parsed_lines(lines).where(F.col("_source").isNotNull())
     return usable.select(
         "line_id",
         "run_id",

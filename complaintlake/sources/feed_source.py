@@ -21,6 +21,7 @@ whose payload is the element's JSON text, ready for ``feed.normalize_records``.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import json
 import os
 import time
@@ -36,7 +37,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 BODY_SCHEMA = "fetch_day date, fetched_at timestamp_ntz, body string"
 RETRY_STATUSES = frozenset({429, 500, 502, 503, 504})
 CONNECTION_WAITS = (10, 20, 30)
-STATUS_RETRIES = 3
+STATUS_WAITS = (0, 4, 8)
 REQUEST_TIMEOUT = 120
 # Upper bound on hits in one day's response, used to number lines.
 LINES_PER_DAY = 10_000_000
@@ -64,11 +65,12 @@ def fetch_http(
             with opener(request, timeout=REQUEST_TIMEOUT) as response:
                 return response.read().decode("utf-8")
         except urllib.error.HTTPError as error:
-            if error.code in RETRY_STATUSES and status_retries < STATUS_RETRIES:
+            if error.code in RETRY_STATUSES and status_retries < len(STATUS_WAITS):
+                sleep(STATUS_WAITS[status_retries])
                 status_retries += 1
                 continue
             raise
-        except (urllib.error.URLError, ConnectionError, TimeoutError):
+        except (urllib.error.URLError, http.client.IncompleteRead, ConnectionError, TimeoutError):
             if connection_attempt >= len(CONNECTION_WAITS):
                 raise
             sleep(CONNECTION_WAITS[connection_attempt])

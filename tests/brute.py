@@ -50,7 +50,7 @@ def landing_text(value) -> str:
 def normalize(lines: pd.DataFrame) -> pd.DataFrame:
     rows = []
     for line in lines.itertuples(index=False):
-        if reason(line.http_status, line.payload) is not None:
+        if reason(200, line.payload) is not None:
             continue
         source = json.loads(line.payload)["_source"]
         row = {"line_id": line.line_id, "run_id": line.run_id, "fetch_day": line.fetch_day,

@@ -82,7 +82,7 @@ def test_http_retries_statuses_and_connection_errors():
     waits = []
     body = feed_source.fetch_http("https://feed.example/api", dt.date(2024, 3, 1), opener, waits.append)
     assert json.loads(body)[0]["_id"] == "1"
-    assert waits == [10]
+    assert waits == [0, 10, 4]
     assert "date_received_min=2024-03-01" in calls[0][0] and "date_received_max=2024-03-01" in calls[0][0]
     assert calls[0][1] == 120
 
@@ -98,3 +98,15 @@ def test_http_gives_up_after_the_retry_budget():
     with pytest.raises(urllib.error.HTTPError):
         feed_source.fetch_http("https://feed.example/api", dt.date(2024, 3, 1), opener, waits.append)
     assert len(calls) == 1
+
+
+def test_only_whole_json_payloads_are_hits(spark):
+    # Payloads made up for the test.
+    hit = '{"_source": {"complaint_id": "1"}}'
+    payloads = [(200, hit), (200, hit + " trailing"), (200, hit + hit), (200, hit + "} x"), (200, '{"_source": {"complaint_id": "1", "complaint_id": "2"}}'), (503, hit), (200, "[]"), (200, None)]
+    rows = [(i, 1, dt.date(2026, 6, 1), dt.date(2026, 6, 1), dt.datetime(2026, 6, 1), status, text) for i, (status, text) in enumerate(payloads)]
+    lines = spark.createDataFrame(rows, "line_id long, run_id long, run_day date, fetch_day date, fetched_at timestamp, http_status int, payload string")
+    reasons = {r.line_id: r.reason for r in feed.quarantine(lines).collect()}
+    assert reasons == {1: "malformed", 2: "malformed", 3: "malformed", 5: "http_status", 6: "no_source", 7: "empty"}
+    records = {r.line_id: r.complaint_id for r in feed.normalize_records(lines).collect()}
+    assert records == {0: "1", 4: "2", 5: "1"}
