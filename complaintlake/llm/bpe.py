@@ -26,7 +26,7 @@ from complaintlake.llm.text_batches import slices
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Entries of a worker's lookup of chunks; a full lookup starts anew.
-MAX_CHUNKS = 900_000
+MAX_CHUNKS = 300_000
 
 # How lists of ids are written as text to cut them: ids as characters from
 # FIRST_ID on, a mark between two texts and one before each chunk.
