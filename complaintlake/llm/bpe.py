@@ -21,12 +21,15 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from complaintlake.llm.text_batches import slices
+from complaintlake.llm.text_batches import flat_bytes, slices
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Entries of a worker's lookup of chunks; a full lookup starts anew.
-MAX_CHUNKS = 300_000
+# Entries in each of the two generations of a worker's lookup of chunks.
+MAX_CHUNKS = 125_000
+
+# Bytes of text that a worker takes at a time, and pieces in one query.
+SLICE_BYTES, PIECES = 1 << 20, 10_000
 
 # How lists of ids are written as text to cut them: ids as characters from
 # FIRST_ID on, a mark between two texts and one before each chunk.
@@ -80,13 +83,11 @@ class ChunkLookup:
 
     def __init__(self, encode_new: Callable[[list[str]], list[bytes]]):
         self.encode_new = encode_new
-        self.known: dict[str, bytes | bool] = {}  # False: may be cut wrongly
+        self.known = RecentValues(MAX_CHUNKS)  # False for a chunk: may be cut wrongly
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         # The usual text has single blanks between words, so each is cut at its blanks first.
         texts = [text or "" for text in texts]
-        if len(self.known) > MAX_CHUNKS:
-            self.known = {}
         out = self._find([text.split(" ") for text in texts])
         odd = [i for i, ids in enumerate(out) if ids is None]
         for i, ids in zip(odd, self._find([BEFORE_WORD.split(texts[i]) for i in odd], sure=True), strict=True):
@@ -104,7 +105,7 @@ class ChunkLookup:
             return [False if chunk in odd else next(ids) for chunk in new]
 
         out = []
-        for ids in look_up(self.known, chunked, ids_of):
+        for ids in self.known.look_up(chunked, ids_of):
             try:
                 out.append(b"".join(ids))
             except TypeError:
@@ -112,17 +113,33 @@ class ChunkLookup:
         return out
 
 
-def look_up(known: dict, rows: list[list], make: Callable[[list], list]) -> list[list]:
-    """Each item's value; values not in ``known`` are made for all rows at once and kept there."""
-    found = [list(map(known.get, items)) for items in rows]
-    open_places = [(i, [k for k, value in enumerate(values) if value is None]) for i, values in enumerate(found) if None in values]
-    new = list({rows[i][k] for i, places in open_places for k in places})
-    if new:
-        known.update(zip(new, make(new), strict=True))
-    for i, places in open_places:
-        for k in places:
-            found[i][k] = known[rows[i][k]]
-    return found
+class RecentValues:
+    """Keeps the values of keys seen lately.
+
+    A full generation becomes the old one, and the old one goes. Old values that
+    are asked for again move to the new generation, so common keys stay.
+    """
+
+    def __init__(self, most: int):
+        self.most = most
+        self.recent: dict = {}
+        self.old: dict = {}
+
+    def look_up(self, rows: list[list], make: Callable[[list], list]) -> list[list]:
+        """Each item's value; ``make`` gets the unknown items of all rows at once."""
+        if len(self.recent) > self.most:
+            self.old, self.recent = self.recent, {}
+        known = self.recent
+        found = [list(map(known.get, items)) for items in rows]
+        open_places = [(i, [k for k, value in enumerate(values) if value is None]) for i, values in enumerate(found) if None in values]
+        missing = {rows[i][k] for i, places in open_places for k in places}
+        known.update((item, self.old[item]) for item in missing & self.old.keys())
+        if new := [item for item in missing if item not in known]:
+            known.update(zip(new, make(new), strict=True))
+        for i, places in open_places:
+            for k in places:
+                found[i][k] = known[rows[i][k]]
+        return found
 
 
 #: Marks a chunk that begins a text and so has no blank before it; texts can't hold a lone surrogate.
@@ -149,7 +166,7 @@ class RankCoder:
         self.starts_chunk = np.zeros(max(ranks.values()) + 1, bool)
         self.starts_chunk[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
         self.lookup = ChunkLookup(self._encode_chunks)
-        self.decoded: dict[str, bytes] = {}
+        self.decoded = RecentValues(MAX_CHUNKS)
 
     def _table(self, name: str, columns: dict) -> None:
         rows = pa.table(columns)
@@ -171,8 +188,8 @@ class RankCoder:
         out = [np.uint32(self.ranks[p]).tobytes() if p in self.ranks else b"" for p in pieces]
         out = [contract_long(p, self.ranks) if not ids and len(p) > LONG_PIECE else ids for p, ids in zip(pieces, out, strict=True)]
         rest = [i for i, ids in enumerate(out) if not ids]
-        for at in range(0, len(rest), 50_000):
-            some = rest[at : at + 50_000]
+        for at in range(0, len(rest), PIECES):
+            some = rest[at : at + PIECES]
             sizes = np.array([len(pieces[i]) for i in some])
             first = np.cumsum(sizes) - sizes
             spots = (np.repeat(np.arange(len(some)), sizes) << 32) + np.arange(sizes.sum()) - np.repeat(first, sizes)
@@ -199,21 +216,23 @@ class RankCoder:
         marks = np.concatenate([np.full(len(ends), TEXT_END), np.full(len(starts), CHUNK_START)])
         spelled = np.insert(ids + FIRST_ID, np.concatenate([ends, starts]), marks).astype("<u4").tobytes().decode("utf-32-le")
         cut = [text.split(chr(CHUNK_START)) for text in spelled.split(chr(TEXT_END))]
-        if len(self.decoded) > MAX_CHUNKS:
-            self.decoded = {}
-        return [b"".join(found) for found in look_up(self.decoded, cut, self._decode_chunks)]
+        return [b"".join(found) for found in self.decoded.look_up(cut, self._decode_chunks)]
 
     def _decode_chunks(self, chunks: list[str]) -> list[bytes]:
         out = [b""] * len(chunks)
         full = [i for i, chunk in enumerate(chunks) if chunk]
-        for at in range(0, len(full), 50_000):
-            some = full[at : at + 50_000]
+        for at in range(0, len(full), PIECES):
+            some = full[at : at + PIECES]
             sizes = np.array([len(chunks[i]) for i in some])
             first = np.cumsum(sizes) - sizes
             spots = (np.repeat(np.arange(len(some)), sizes) << 32) + np.arange(sizes.sum()) - np.repeat(first, sizes)
             self._table("chunk_ids", {"spot": spots, "token": np.frombuffer("".join(chunks[i] for i in some).encode("utf-32-le"), "<i4") - FIRST_ID})
-            for i, text in zip(some, self.db.sql(DECODE).to_arrow_table()["bytes"].to_pylist(), strict=True):
-                out[i] = (np.frombuffer(text.encode("utf-16-le"), "<u2") - 256).astype(np.uint8).tobytes()
+            # Every character takes two bytes, 110001xx and 10xxxxxx; the x are the byte it stands for.
+            spelled, ends = flat_bytes(self.db.sql(DECODE).to_arrow_table()["bytes"].combine_chunks())
+            raw = ((spelled[::2] << 6) | (spelled[1::2] & 63)).tobytes()
+            ends = (ends // 2).tolist()
+            for i, start, end in zip(some, ends[:-1], ends[1:], strict=True):
+                out[i] = raw[start:end]
         return out
 
 
@@ -264,7 +283,7 @@ def encode_and_decode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = coder(ranks_path)
-        for part in slices(batches):
+        for part in slices(batches, most=SLICE_BYTES):
             ids = tokens.encode(part["text"].to_pylist())
             decoded = tokens.decode(ids)
             yield pa.RecordBatch.from_arrays(
