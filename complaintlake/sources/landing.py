@@ -251,13 +251,13 @@ def apply_feed(
 
 
 def write_days(rows: DataFrame, table: str, overwrite: bool) -> None:
-    """Inserts landing rows into the table, one task (and file set) per day.
+    """Inserts landing rows into the table, gathered by day.
 
-    Hash-partitioning on ``fetch_day`` first keeps every day's rows in one
-    task, so each day partition gets one file instead of one per task.
+    Adaptive execution splits a day that is too large for one task, so it gets
+    several files, and puts small days together.
     """
     ordered = rows.select(*LANDING_TEXT_COLUMNS, "loaded_at", "fetch_day")
-    ordered.repartition("fetch_day").write.insertInto(table, overwrite=overwrite)
+    ordered.hint("rebalance", "fetch_day").write.insertInto(table, overwrite=overwrite)
 
 
 def copy_into_landing(spark: SparkSession, table: str, rows: DataFrame) -> None:

@@ -1,11 +1,11 @@
-"""Continuous form of the daily load: feed files are read as a stream and applied run by run.
-
-Each micro-batch holds the lines of up to ``files_per_batch`` feed files,
-one file per run, in arrival order. ``foreachBatch`` hands them to the
-landing loader, which plans the batch's runs in ascending id (each run's
-window sees the runs before it) and commits them together, so a run is
-never split across commits. A run must therefore arrive as one file. The
-stream's checkpoint records which files were consumed; the load ledger
+"""Continuous form of the daily load: feed runs are applied as they are announced.
+
+A run may arrive as any number of files. Once all of them are in its folder,
+``announce_run`` adds one row that names the folder, and the stream reads these
+rows. So a run is always applied whole, however its files are spread. Each
+micro-batch hands its runs to the landing loader, which plans them in ascending
+id (each run's window sees the runs before it) and commits them together. The
+stream's checkpoint records which announcements were read; the load ledger
 records which runs were applied, so a batch replayed after a restart skips
 runs it already committed and no run is lost or applied twice.
 Revisions and withdrawals are reflected because every run replaces whole
@@ -20,34 +20,45 @@ from pyspark.sql.streaming import StreamingQuery
 from complaintlake.sources import landing
 from complaintlake.sources.tables import FEED_HITS_SCHEMA
 
+ANNOUNCEMENT_SCHEMA = "run_id bigint, path string"
+
+
+def announce_run(spark: SparkSession, announcements: str, run_id: int, path: str) -> None:
+    """Tells the stream that all Parquet files of a run are in ``path``."""
+    row = spark.createDataFrame([(run_id, path)], ANNOUNCEMENT_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(announcements)
+
 
 def apply_batch(spark: SparkSession, table: str, ledger: str, batch: DataFrame) -> None:
-    """Applies the runs of one micro-batch in ascending run id, in one commit."""
-    landing.apply_feed(spark, table, batch, ledger)
+    """Applies the runs announced in one micro-batch in ascending run id, in one commit."""
+    paths = [r["path"] for r in batch.select("path").distinct().collect()]  # one for each run of the batch
+    if paths:
+        lines = batch.sparkSession.read.schema(FEED_HITS_SCHEMA).parquet(*paths)
+        landing.apply_feed(spark, table, lines, ledger)
 
 
 def start_feed_stream(
     spark: SparkSession,
-    feed_folder: str,
+    announcements: str,
     table: str,
     ledger: str,
     checkpoint: str,
-    files_per_batch: int = 4,
+    runs_per_batch: int = 4,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Starts the stream from a folder of feed files (one file per run) into the landing table.
+    """Starts the stream from a folder of announcements into the landing table.
 
     With ``available_now`` the query processes everything present and stops;
     otherwise it keeps polling for new runs.
     """
     landing.create_landing_table(spark, table)
     landing.create_ledger(spark, ledger)
-    lines = (
-        spark.readStream.schema(FEED_HITS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(feed_folder)
+    runs = (
+        spark.readStream.schema(ANNOUNCEMENT_SCHEMA)
+        .option("maxFilesPerTrigger", runs_per_batch)
+        .parquet(announcements)
     )
-    writer = lines.writeStream.foreachBatch(lambda batch, _batch_id: apply_batch(spark, table, ledger, batch))
+    writer = runs.writeStream.foreachBatch(lambda batch, _batch_id: apply_batch(spark, table, ledger, batch))
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
