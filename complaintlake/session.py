@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import contextlib
 import os
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -55,13 +56,16 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job output.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder); when
-    the session has neither, a fresh temporary folder becomes its checkpoint
-    folder, which is only suitable for local sessions.
+    a local session has neither, a fresh temporary folder becomes its checkpoint
+    folder. On a cluster that would be a different folder on every machine, so
+    there the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         root = tempfile.mkdtemp(prefix="complaintlake-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
