@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from complaintlake.llm.text_batches import flat_bytes, slices
@@ -143,6 +143,11 @@ def phrases(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.add.reduceat(count, first, axis=1), sizes
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter of any script; false for null."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
     """Adds the language of every whole text to the rows of ``docs``.
 
@@ -169,7 +174,5 @@ def identify(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame
 
     rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), F.lower(docs[text_col]).alias("text"))
     made = rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double")
-    has_letter = F.coalesce(F.col("row").getField(text_col).rlike(r"\p{L}"), F.lit(False))
-    return made.select(
-        "row", F.when(has_letter, F.col("lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"), F.when(has_letter, F.col("score")).otherwise(0.0).alias("score")
-    )
+    spoken = has_letter(F.col("row").getField(text_col))
+    return made.select("row", F.when(spoken, F.col("lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"), F.when(spoken, F.col("score")).otherwise(0.0).alias("score"))

@@ -18,8 +18,9 @@ from complaintlake.operators.keys import fits_broadcast
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents in no language: those without a text or without a letter in it."""
+    # Without labels no language can be learned; texts with a letter stay all the same.
     found = language_id.identify(docs, language_id.fit(docs))
-    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select("row.*")
+    return found.where(language_id.has_letter(F.col("row.text"))).select("row.*")
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

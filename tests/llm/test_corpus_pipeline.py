@@ -22,3 +22,10 @@ def test_stages_pass_on_documents(spark, folder):
     raw, spoken, unlined, single, mixed, coded = counts
     assert raw >= spoken >= 0.95 * raw and unlined == spoken and single <= unlined and coded == mixed
     assert docs.where("doc_id is not null and n_tokens < 0").count() == 0
+
+
+def test_texts_without_any_label_stay(spark):
+    rows = [(1, "The cat sat on the mat.", None), (2, "12 + 3", None), (3, None, None), (4, "Мир", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[3]]
