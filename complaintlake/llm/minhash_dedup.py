@@ -23,8 +23,13 @@ BANDS, ROWS = 32, 4
 # much. It only keeps chance hits apart; links are confirmed on full sets.
 FAMILY_SIMILARITY = 0.25
 
-# Shingles of a family that one task compares with as many others.
+# Shingles and sets of a family that one task compares with as many others. Short
+# texts reach the second first: a task holds a matrix of sets by sets.
 BLOCK_SHINGLES = 400_000
+BLOCK_SETS = 2000
+
+# Rows of that matrix that are tested for links at once.
+STRIP = 256
 
 
 def shingles(texts: pa.Array, n: int) -> list[np.ndarray]:
@@ -134,42 +139,40 @@ def confirmed_links(keys: np.ndarray, sides: np.ndarray, sets: list[np.ndarray],
         held = np.zeros((len(sets), step), np.float32)
         held[rows[a:b], columns[a:b] - at] = 1
         both += held[left] @ held[right].T
-    linked = 100 * both.astype(np.float64) >= percent * (sizes[left][:, None] + sizes[right][None, :] - both.astype(np.float64))
-    root = list(range(len(sets)))
-
-    def find(i: int) -> int:
-        while root[i] != i:
-            root[i] = root[root[i]]
-            i = root[i]
-        return i
-
+    group = np.arange(len(sets))
     found = []
-    for i, j in zip(*np.nonzero(linked), strict=True):
-        a, b = find(int(left[i])), find(int(right[j]))
-        if a != b:
-            root[max(a, b)] = min(a, b)
-            found.append((int(keys[left[i]]), int(keys[right[j]])))
+    for at in range(0, len(left), STRIP):
+        common = both[at : at + STRIP].astype(np.float64)
+        linked = 100 * common >= percent * (sizes[left[at : at + STRIP]][:, None] + sizes[right] - common)
+        for i, line in zip(left[at : at + STRIP], linked, strict=True):
+            others = right[line]
+            # One link to each group that this set is not yet in.
+            others = others[group[others] != group[i]]
+            joined, first = np.unique(group[others], return_index=True)
+            if len(joined):
+                found += [(int(keys[i]), int(keys[j])) for j in others[first]]
+                group[np.isin(group, joined)] = group[i]
     return found
 
 
-def _links(sets: DataFrame, percent: int) -> DataFrame:
-    """Confirmed links between the sets of each family, enough of them to connect what is connected.
-
-    A family is dealt into blocks of bounded size, and each pair of blocks is a
-    group of its own, so no task holds a whole family.
-    """
-    sizes = sets.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+def paired_blocks(sets: DataFrame) -> DataFrame:
+    """Each family dealt into blocks of bounded size, with a group (family, i, j) for each pair of blocks, so no task holds a whole family."""
+    sizes = sets.groupBy("family").agg(F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count(F.lit(1)) / BLOCK_SETS)).cast("int").alias("blocks"))
     dealt = sets.join(sizes, "family").withColumn("own", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
     others = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    paired = others.select(
+    return others.select(
         "family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), (F.col("own") > F.col("other")).cast("int").alias("side"), "key", "shingles"
     )
 
+
+def _links(sets: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links between the sets of each family, enough of them to connect what is connected."""
+
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         sets = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
         return pd.DataFrame(confirmed_links(group["key"].to_numpy(), group["side"].to_numpy(), sets, percent), columns=["a", "b"], dtype="int64")
 
-    return paired.groupBy("family", "i", "j").applyInPandas(compare, "a long, b long")
+    return paired_blocks(sets).groupBy("family", "i", "j").applyInPandas(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:

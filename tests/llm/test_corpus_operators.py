@@ -233,6 +233,15 @@ def test_near_duplicates(docs, empty, n):
     assert minhash_dedup.near_duplicates(empty).count() == 0
 
 
+def test_large_families_are_compared_in_blocks(spark, docs, monkeypatch):
+    short = spark.range(9000).select(F.lit(1).alias("family"), F.col("id").alias("key"), F.lit(20).alias("n_shingles"), F.lit(b"").alias("shingles"))
+    groups = minhash_dedup.paired_blocks(short).groupBy("i", "j").count().collect()
+    assert len(groups) == 15 and max(r["count"] for r in groups) < 4200
+    whole = minhash_dedup.near_duplicates(docs, words=2).collect()
+    monkeypatch.setattr(minhash_dedup, "BLOCK_SETS", 2)
+    assert collections.Counter(minhash_dedup.near_duplicates(docs, words=2).collect()) == collections.Counter(whole)
+
+
 def test_repeated_strings(docs, empty):
     first, expected = {}, collections.Counter()
     for i, t in pairs(docs):
