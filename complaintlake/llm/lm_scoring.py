@@ -1,16 +1,16 @@
 """Language-model scores from a probabilistic suffix tree, and unigram word scores to compare with.
 
-The tree spells texts: lower-cased words with a gap behind each, and an end. It keeps the contexts (last few symbols) after which the next symbol is
-distributed differently than after the shorter context; a symbol is scored in
-the longest context kept. A token's probability mixes how often it occurs with how
+The tree spells texts byte by byte: lower-cased words with a gap behind each, and
+an end. It keeps the contexts (last few bytes) after which the next one is
+distributed differently than after the shorter context; a byte is scored in the
+longest context kept. The tree is a table, so it grows with the training texts. A token's probability mixes how often it occurs with how
 the tree spells it. Everything is counted over all training texts.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,16 +20,19 @@ from pyspark.sql import functions as F
 from complaintlake.llm.storage import stored
 from complaintlake.llm.text_batches import BLANK, LOWER, flat_bytes, slices, word_hashes, word_spans
 
-# Symbols are 6 bits: the end of a text, the gap behind a word, the most
-# frequent bytes, and one for all other bytes.
-BITS = 6
-END, GAP, OTHER = 0, 1, 63
-DEPTH = 4
+# Symbols are bytes. Spelled words have no blanks, so these stand for what comes
+# before a text, behind a word and at a text's end.
+START, GAP, END = 9, 32, 10
 
-# A context is kept if it makes the next symbol clearer by this much (in nats,
-# averaged over all training symbols). As the gains of one depth add up to at
-# most log(64), it also bounds how many contexts there can be, at any corpus size.
-MIN_GAIN = 2e-6
+# All bytes but capitals and blanks, the gap and the end.
+SYMBOLS = 256 - 26 - 6 + 2
+
+# Longest context in bytes. With the next byte it must fit into 63 bits.
+DEPTH = 6
+
+# Logarithm of how seldom a context may be kept by chance. Each context is tested
+# on its own counts, so a rare one is kept as soon as they are clear.
+CHANCE = math.log(1e4)
 
 # Weight of the shorter context's distribution in a context's own, in symbols.
 PRIOR = 8.0
@@ -38,6 +41,9 @@ PRIOR = 8.0
 # look them up in a broadcast table. Rarer words are joined.
 COMMON = 100_000
 
+# The same for strings of DEPTH + 1 symbols.
+COMMON_STRINGS = 4_000_000
+
 # Share of a token's probability that comes from how often it occurs; the rest
 # comes from how the tree spells it after what stands before.
 WHOLE = 0.5
@@ -45,6 +51,9 @@ WHOLE = 0.5
 # Counts that a task holds before it passes them on.
 HELD_COUNTS = 2_000_000
 
+# Text that a task scores at once. Each byte takes some hundred bytes of memory.
+SCORED_BYTES = 1 << 20
+
 END_OF_TEXT = -1
 
 
@@ -76,8 +85,8 @@ class Counter:
         self.keys, self.counts, self.size = [], [], 0
 
 
-def spell(texts: pa.Array, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The texts as symbols: each word's bytes and a gap, then the text's end. Also where each token starts."""
+def spell(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The texts as symbols: each word's lower-cased bytes and a gap, then the text's end. Also where each token starts."""
     data, at = flat_bytes(texts)
     starts, ends, first = word_spans(data, at)
     sizes = ends - starts
@@ -89,18 +98,20 @@ def spell(texts: pa.Array, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     out[closing] = END
     where = np.arange(int(sizes.sum()))
     letters = np.cumsum(sizes) - sizes
-    out[where + np.repeat(begins - letters, sizes)] = symbols[LOWER[data[where + np.repeat(starts - letters, sizes)]]]
+    out[where + np.repeat(begins - letters, sizes)] = LOWER[data[where + np.repeat(starts - letters, sizes)]]
     return out, np.sort(np.concatenate([begins, closing]))
 
 
-def contexts(spelled: np.ndarray) -> np.ndarray:
-    """The last DEPTH symbols before each symbol, the latest in the lowest bits; none beyond the text's start."""
-    out = np.zeros(len(spelled), np.int64)
+def strings(spelled: np.ndarray) -> np.ndarray:
+    """Each symbol (in the lowest byte) with the DEPTH symbols before it, the latest lowest; START beyond the text's start."""
+    out = spelled.astype(np.int64)
     inside = np.ones(len(spelled), bool)
     for back in range(1, DEPTH + 1):
         inside[:back] = False
         inside[back:] &= spelled[:-back] != END
-        out[back:] |= np.where(inside[back:], spelled[:-back], 0).astype(np.int64) << BITS * (back - 1)
+        before = np.full(len(spelled), START, np.int64)
+        before[inside] = spelled[np.flatnonzero(inside) - back]
+        out |= before << 8 * back
     return out
 
 
@@ -110,88 +121,48 @@ def _counted(docs: DataFrame, text_col: str, count) -> DataFrame:
     return rows.groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
-@dataclass
-class SuffixTree:
-    """Contexts kept, by depth and code, and log10 of each next symbol's probability after them."""
-
-    symbols: np.ndarray
-    depths: np.ndarray
-    codes: np.ndarray
-    logs: np.ndarray
+def string_chances(docs: DataFrame, training: DataFrame, text_col: str = "text") -> DataFrame:
+    """The suffix tree's answer for every string of DEPTH + 1 symbols in either table.
 
-    @cached_property
-    def longest(self) -> np.ndarray:
-        """For every string of DEPTH symbols, the longest suffix of it that was kept."""
-        out = np.zeros(1 << BITS * DEPTH, np.int32)
-        for depth in range(1, DEPTH + 1):
-            here = np.flatnonzero(self.depths == depth)
-            # Strings that end alike differ in the leading symbols, so a view of two axes reaches all.
-            out.reshape(-1, 1 << BITS * depth)[:, self.codes[here]] = here
-        return out
-
-    def token_logs(self, texts: pa.Array) -> np.ndarray:
-        """log10 of the probability that the tree spells each token, given what stands before it."""
-        spelled, starts = spell(texts, self.symbols)
-        logs = self.logs.ravel()[self.longest[contexts(spelled)] * (1 << BITS) + spelled]
-        return np.add.reduceat(logs.astype(np.float64), starts)
-
-
-def fit_suffix_tree(docs: DataFrame, byte_counts: dict[int, int], text_col: str = "text") -> SuffixTree:
-    """Counts every string of DEPTH + 1 symbols in ``docs`` and keeps the contexts that pass the divergence test."""
-    symbols = np.full(256, OTHER, np.uint8)
-    ranked = sorted((b for b in byte_counts if not BLANK[b]), key=lambda b: (-byte_counts[b], b))[: OTHER - 2]
-    symbols[ranked] = np.arange(2, len(ranked) + 2)
-    unnamed = 256 - len(ranked)
+    Returns ``string``, ``n`` (how often ``training`` has it) and ``chance``, the
+    probability of its last symbol after the longest context kept.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = Counter(0)
         for part in slices(batches):
-            spelled, _ = spell(part["text"], symbols)
-            yield from counter.add(contexts(spelled) << BITS | spelled)
+            yield from counter.add(strings(spell(part["text"])[0]))
         yield from counter.flush()
 
-    strings = _counted(docs, text_col, count)
-    strings = stored(strings.select(F.shiftright("key", BITS).alias("context"), F.col("key").bitwiseAND((1 << BITS) - 1).alias("symbol"), "n"), "symbol-strings")
-    masks = F.array(*[F.struct(F.lit(d).alias("depth"), F.lit((1 << BITS * d) - 1).cast("long").alias("mask")) for d in range(DEPTH + 1)])
-    by_depth = strings.withColumn("cut", F.explode(masks)).groupBy(
-        F.col("cut.depth").alias("depth"), F.col("context").bitwiseAND(F.col("cut.mask")).alias("context"), "symbol"
-    ).agg(F.sum("n").alias("n"))
-    # A context has at most 64 next symbols.
-    after = by_depth.groupBy("depth", "context").agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("symbol", "n"))).alias("next"))
-    after = stored(after, "contexts")
-    shorter = after.select((F.col("depth") + 1).alias("depth"), F.col("context").alias("short"), F.col("total").alias("short_total"), F.col("next").alias("short_next"))
-    mask = F.expr(f"shiftleft(1L, {BITS} * (depth - 1)) - 1")
-    gain = F.expr("aggregate(map_entries(next), 0D, (sum, e) -> sum + e.value * ln(e.value / total * short_total / short_next[e.key]))")
-    all_symbols = after.where("depth = 0").agg(F.sum("total")).first()[0] or 1
-    kept = (
-        after.where("depth > 0").withColumn("short", F.col("context").bitwiseAND(mask))
-        .join(shorter, ["depth", "short"])
-        .where(gain / F.lit(float(all_symbols)) >= MIN_GAIN)
-        .select("depth", "context", "next")
-    )
-    # The divergence test bounds how many rows come.
-    rows = sorted(after.where("depth = 0").select("depth", "context", "next").unionByName(kept).collect(), key=lambda r: (r.depth, r.context))
-    depths, codes = np.array([0, *(r.depth for r in rows if r.depth)]), np.array([0, *(r.context for r in rows if r.depth)], np.int64)
-    chances = np.zeros((len(depths), 1 << BITS))
-    chances[0, : len(ranked) + 2] = chances[0, OTHER] = 1
-    rows = rows if rows and not rows[0].depth else [None, *rows]
-    place = {(0, 0): 0}
-    for i, row in enumerate(rows):
-        counts = np.zeros(1 << BITS)
-        if row:
-            counts[list(row.next)] = list(row.next.values())
-        if i:
-            depth, code = int(depths[i]), int(codes[i])
-            place[depth, code] = i
-            short = next(p for d in range(depth - 1, -1, -1) if (p := place.get((d, code & (1 << BITS * d) - 1))) is not None)
-            counts += PRIOR * chances[short]
-        else:
-            counts += chances[0]
-        chances[i] = counts / counts.sum()
-    with np.errstate(divide="ignore"):
-        logs = np.log10(chances)
-    logs[:, OTHER] -= np.log10(unnamed)  # which of the other bytes it is
-    return SuffixTree(symbols, depths, codes, logs.astype(np.float32))
+    made = [d.select(d[text_col].alias("text")).mapInArrow(count, "kind int, key long, n long") for d in (training, docs)]
+    seen = made[0].select("key", "n").unionByName(made[1].select("key", F.lit(0).cast("long").alias("n")))
+    levels = [stored(seen.groupBy("key").agg(F.sum("n").alias("n")), "symbol-strings")]
+    for depth in range(DEPTH - 1, -1, -1):
+        ending = F.col("key").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1))
+        levels.append(stored(levels[-1].groupBy(ending.alias("key")).agg(F.sum("n").alias("n")), "symbol-strings"))
+    total = levels[-1].agg(F.sum("n")).first()[0] or 0
+    chances = levels.pop().select("key", "n", ((F.col("n") + 1) / F.lit(float(total + SYMBOLS))).alias("chance"))
+    for depth in range(1, DEPTH + 1):
+        # At most 256 strings end in the same shorter string, and as many share a context.
+        shorter = chances.select(F.col("key").alias("short"), F.col("chance").alias("prior"))
+        level = levels.pop().withColumn("short", F.col("key").bitwiseAND(F.lit((1 << 8 * depth) - 1)))
+        level = stored(level.join(shorter, "short").select("key", "n", "prior", F.shiftright("key", 8).alias("context")), "strings-with-priors")
+        tested = level.where("n > 0").groupBy("context").agg(
+            F.sum("n").alias("total"), F.count(F.lit(1)).alias("next"), F.sum(F.col("n") * F.log(F.col("n") / F.col("prior"))).alias("own")
+        )
+        # Twice the gain is distributed as chi-squared if the context makes no difference; this is a bound on its tail.
+        gain = F.col("own") - F.col("total") * F.log("total")
+        kept = tested.where(2 * gain >= F.col("next") + 2 * F.sqrt(F.col("next") * CHANCE) + 2 * CHANCE).select("context", "total")
+        mixed = (F.col("n") + PRIOR * F.col("prior")) / (F.col("total") + PRIOR)
+        chances = stored(level.join(kept, "context", "left").select("key", "n", F.coalesce(mixed, "prior").alias("chance")), "string-chances")
+    return chances.withColumnRenamed("key", "string")
+
+
+def _rows(uid: np.ndarray, token: np.ndarray, **columns) -> pa.RecordBatch:
+    """Rows of texts (token -1), of tokens not scored yet, or of their strings to look up; columns not given are null."""
+    kinds = {"n_tokens": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64(), "word": pa.int64(), "own": pa.float64(), "string": pa.int64(), "score": pa.float64()}
+    made = pa.RecordBatch.from_pydict({"uid": uid, "token": token, "id": columns["id"]} | {c: columns.get(c, pa.nulls(len(uid), kind)) for c, kind in kinds.items()})
+    return made.cast(pa.schema({"uid": pa.int64(), "token": pa.int64(), "id": columns["id"].type} | kinds))
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -210,69 +181,89 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     """
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, seen = Counter(0), np.zeros(256, np.int64)
-        texts = 0
+        words, texts = Counter(0), 0
         for part in slices(batches):
             found, _ = word_hashes(part["text"])
             yield from words.add(found)
-            seen += np.bincount(LOWER[flat_bytes(part["text"])[0]], minlength=256)
             texts += part.num_rows
         yield from words.flush()
-        yield pa.RecordBatch.from_pydict({"kind": [1] * 256 + [2], "key": [*range(256), END_OF_TEXT], "n": [*seen.tolist(), texts]}).cast(
-            pa.schema([("kind", pa.int32()), ("key", pa.int64()), ("n", pa.int64())])
-        )
+        yield pa.RecordBatch.from_pydict({"kind": [2], "key": [END_OF_TEXT], "n": [texts]}).cast(pa.schema([("kind", pa.int32()), ("key", pa.int64()), ("n", pa.int64())]))
 
     counts = stored(_counted(training, text_col, count_words), "word-counts")
-    tree = fit_suffix_tree(training, {r.key: r.n for r in counts.where("kind = 1 and n > 0").collect()}, text_col)
+    chances = string_chances(docs, training, text_col)
     words = counts.where("kind = 0").select("key", F.col("n").alias("known"))
     texts = (counts.where("kind = 2").first() or [0, 0, 0])[2]
     summed = words.agg(F.coalesce(F.sum("known"), F.lit(0)), F.count(F.lit(1))).first()
     total, distinct = summed[0] + texts, summed[1] + bool(texts)
     unit = float(total + distinct + 1)
     common = words.where(F.col("known") * COMMON >= total).orderBy("key").toPandas()
-    shared = docs.sparkSession.sparkContext.broadcast((tree, common["key"].to_numpy(np.int64), common["known"].to_numpy(np.int64)))
+    symbols = chances.agg(F.sum("n")).first()[0] or 0
+    frequent = chances.where((F.col("n") > 0) & (F.col("n") * COMMON_STRINGS >= symbols)).select("string", F.log10("chance").cast("float").alias("log")).toPandas().sort_values("string")
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (frequent["string"].to_numpy(np.int64), frequent["log"].to_numpy(np.float32), common["key"].to_numpy(np.int64), common["known"].to_numpy(np.int64))
+    )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, keys, known = shared.value
-        for part in slices(batches):
+        frequent, frequent_logs, keys, known = shared.value
+        logs = np.append(np.log10((known + 1) / unit), np.log10((texts + 1) / unit))
+        for part in slices(batches, most=SCORED_BYTES):
             hashes, first = word_hashes(part["text"])
             hashes = hashes.view(np.int64)
-            row = np.repeat(np.arange(part.num_rows), np.diff(first))
-            at = np.minimum(np.searchsorted(keys, hashes), max(0, len(keys) - 1))
-            is_common = keys[at] == hashes if len(keys) else np.zeros(len(hashes), bool)
-            logs = np.append(np.log10((known + 1) / unit), np.log10((texts + 1) / unit))
-            base = np.bincount(row[is_common], logs[at[is_common]], part.num_rows) + logs[-1]
-            n_common = np.bincount(row[is_common], minlength=part.num_rows) + (texts > 0)
+            lines, uid = part.num_rows, part["uid"].to_numpy()
             # Each text's words are followed by its end.
-            spelled = tree.token_logs(part["text"])
-            of_word, of_end = np.arange(len(hashes)) + row, first[1:] + np.arange(part.num_rows)
-            mixed = np.log10(WHOLE * 10 ** logs[at[is_common]] + (1 - WHOLE) * 10 ** spelled[of_word[is_common]])
-            own = np.bincount(row[is_common], mixed, part.num_rows) + np.log10(WHOLE * 10 ** logs[-1] + (1 - WHOLE) * 10 ** spelled[of_end])
-            uid = part["uid"].to_numpy()
-            rare = np.flatnonzero(~is_common)
-            lines = part.num_rows
-            yield pa.RecordBatch.from_pydict(
-                {"uid": uid, "word": uid, "is_word": np.zeros(lines, bool), "id": part["id"], "n_tokens": np.diff(first) + 1, "n_known": n_common, "base_score": base, "score": own}
-            )
-            none = pa.nulls(len(rare))
-            yield pa.RecordBatch.from_pydict(
-                {"uid": uid[row[rare]], "word": hashes[rare], "is_word": np.ones(len(rare), bool), "id": none.cast(part["id"].type), "n_tokens": none.cast(pa.int64()), "n_known": none.cast(pa.int64()), "base_score": none.cast(pa.float64()), "score": spelled[of_word[rare]]}
-            )
+            sizes = np.diff(first) + 1
+            row = np.repeat(np.arange(lines), sizes)
+            ends = np.cumsum(sizes) - 1
+            is_end = np.zeros(len(row), bool)
+            is_end[ends] = True
+            word = np.zeros(len(row), np.int64)
+            word[~is_end] = hashes
+            at = np.minimum(np.searchsorted(keys, word), max(0, len(keys) - 1))
+            is_common = (keys[at] == word if len(keys) else np.zeros(len(row), bool)) & ~is_end
+            own = np.where(is_end, logs[-1], np.where(is_common, logs[at], np.nan))
+            is_common |= is_end
+
+            spelled, starts = spell(part["text"])
+            found, back = np.unique(strings(spelled), return_inverse=True)
+            at = np.minimum(np.searchsorted(frequent, found), max(0, len(frequent) - 1))
+            is_frequent = frequent[at] == found if len(frequent) else np.zeros(len(found), bool)
+            found_logs = np.zeros(len(found))
+            found_logs[is_frequent] = frequent_logs[at[is_frequent]]
+            spelling = np.add.reduceat(found_logs[back], starts)
+            left = np.flatnonzero(~is_frequent[back])
+            of_token = np.searchsorted(starts, left, side="right") - 1
+            done = is_common.copy()
+            done[of_token] = False
+
+            mixed = np.log10(WHOLE * 10 ** own[done] + (1 - WHOLE) * 10 ** spelling[done])
+            n_known = np.bincount(row[is_common], minlength=lines) - (texts == 0)
+            yield _rows(uid, np.full(lines, -1), id=part["id"], n_tokens=sizes, n_known=n_known, base_score=np.bincount(row[is_common], own[is_common], lines), score=np.bincount(row[done], mixed, lines))
+            rest = np.flatnonzero(~done)
+            yield _rows(uid[row[rest]], rest, id=pa.nulls(len(rest), part["id"].type), word=pa.array(word[rest], mask=is_common[rest]), own=pa.array(own[rest], mask=~is_common[rest]), score=spelling[rest])
+            yield _rows(uid[row[of_token]], of_token, id=pa.nulls(len(left), part["id"].type), string=found[back[left]])
 
     rows = docs.select(F.monotonically_increasing_id().alias("uid"), docs[id_col].alias("id"), docs[text_col].alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    parts = rows.mapInArrow(score, f"uid long, word long, is_word boolean, id {kind}, n_tokens long, n_known long, base_score double, score double")
-    joined = parts.join(words, F.col("is_word") & (F.col("word") == F.col("key")), "left")
-    chance = (F.coalesce("known", F.lit(0)) + 1) / F.lit(unit)
+    parts = rows.mapInArrow(score, f"uid long, token long, id {kind}, n_tokens long, n_known long, base_score double, word long, own double, string long, score double")
+    # Rows without a string or word to look up are spread by their text's number.
+    parts = parts.withColumn("sought", F.coalesce("string", "uid"))
+    spelled = parts.join(chances.select(F.col("string").alias("found"), "chance"), F.col("string").isNotNull() & (F.col("sought") == F.col("found")), "left")
+    tokens = spelled.groupBy("uid", "token").agg(
+        *[F.max(c).alias(c) for c in ("id", "n_tokens", "n_known", "base_score", "word", "own")], F.sum(F.coalesce(F.log10("chance"), "score")).alias("score")
+    )
+    tokens = tokens.withColumn("sought", F.coalesce("word", "uid"))
+    joined = tokens.join(words, F.col("word").isNotNull() & (F.col("sought") == F.col("key")), "left")
+    is_word = F.col("word").isNotNull()
+    chance = F.when(is_word, (F.coalesce("known", F.lit(0)) + 1) / F.lit(unit)).otherwise(F.pow(F.lit(10.0), F.col("own")))
     mixed = F.log10(WHOLE * chance + (1 - WHOLE) * F.pow(F.lit(10.0), F.col("score")))
     return (
         joined.groupBy("uid")
         .agg(
             F.max("id").alias(id_col),
             F.max("n_tokens").alias("n_tokens"),
-            F.sum(F.when(F.col("is_word"), F.when(F.col("known").isNotNull(), 1).otherwise(0)).otherwise(F.col("n_known"))).alias("n_known"),
-            F.sum(F.when(F.col("is_word"), F.log10(chance)).otherwise(F.col("base_score"))).alias("base_score"),
-            F.sum(F.when(F.col("is_word"), mixed).otherwise(F.col("score"))).alias("score"),
+            F.sum(F.when(is_word & F.col("known").isNotNull(), 1).otherwise(F.coalesce("n_known", F.lit(0)))).alias("n_known"),
+            F.sum(F.when(is_word, F.log10(chance)).otherwise(F.coalesce("base_score", F.lit(0.0)))).alias("base_score"),
+            F.sum(F.when(F.col("token") < 0, F.col("score")).otherwise(mixed)).alias("score"),
         )
         .select(id_col, "n_tokens", "n_known", F.lit(int(total)).cast("long").alias("train_tokens"), "base_score", "score")
     )

@@ -10,6 +10,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -208,6 +209,20 @@ def test_language_model_scores(docs, empty):
     assert lm_scoring.score_texts(empty, docs).count() == 0
 
 
+def test_suffix_tree_keeps_rare_contexts_of_any_script(spark, monkeypatch):
+    """Made-up texts: a rare word in another script among many common ones."""
+    common = spark.range(60_000).select(F.concat(F.lit("plain words here "), F.col("id").cast("string"), F.lit(" and more of them " * 4)).alias("text"))
+    rare = spark.range(40).select(F.lit("жук").alias("text"))
+    asked = spark.createDataFrame([(1, "жук"), (2, "кжу")], "doc_id long, text string")
+    training = common.unionByName(rare)
+    chances = {r.string: r.chance for r in lm_scoring.string_chances(asked, training).collect()}
+    spelled = lm_scoring.strings(lm_scoring.spell(pa.array(["жук"]))[0])
+    assert all(chances[s] > 0.7 for s in spelled[1:].tolist())
+    scores = sorted(map(tuple, lm_scoring.score_texts(asked, training).collect()))
+    monkeypatch.setattr(lm_scoring, "COMMON_STRINGS", 1)
+    assert np.allclose([r[1:] for r in scores], [r[1:] for r in sorted(map(tuple, lm_scoring.score_texts(asked, training).collect()))], atol=1e-5)
+
+
 def test_suffix_tree_helps_on_unseen_texts(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     scored = lm_scoring.score_texts(docs.where("doc_id % 4 = 0"), docs.where("doc_id % 4 > 0"))
