@@ -17,10 +17,12 @@ from complaintlake.operators.keys import fits_broadcast
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents in no language: those without a text or without a letter in it."""
+    """Drops documents in no language: those without a text or without a letter in it. Labels the unlabelled."""
     # Without labels no language can be learned; texts with a letter stay all the same.
     found = language_id.identify(docs, language_id.fit(docs))
-    return found.where(language_id.has_letter(F.col("row.text"))).select("row.*")
+    learned = F.when(F.col("lang_pred") != language_id.UNDETERMINED, F.col("lang_pred"))
+    new = {"lang": F.coalesce("row.lang", learned)}
+    return found.where(language_id.has_letter(F.col("row.text"))).select(*[new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -29,3 +29,9 @@ def test_texts_without_any_label_stay(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = corpus_pipeline.identify_language(spark, docs, "")
     assert sorted(map(tuple, kept.collect())) == [rows[0], rows[3]]
+
+
+def test_unlabelled_texts_get_the_language_found(spark):
+    rows = [(1, "the cat sat on the mat with the dog", "en"), (2, "der hund und die katze sind im haus", "de"), (3, "die katze und der hund", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id: r.lang for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {1: "en", 2: "de", 3: "de"}
