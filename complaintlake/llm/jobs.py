@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from complaintlake.llm import bpe, exact_dedup, language_id, line_dedup, lm_scoring, minhash_dedup, mixing, nearest, substring_dedup, token_files
+from complaintlake.llm import (
+    bpe,
+    exact_dedup,
+    fill_in_middle,
+    language_id,
+    line_dedup,
+    lm_scoring,
+    minhash_dedup,
+    mixing,
+    nearest,
+    quality,
+    substring_dedup,
+    token_files,
+)
 from complaintlake.session import new_workspace
 
 
@@ -84,3 +97,20 @@ def substring_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document keeps once 50-byte strings of earlier documents are removed."""
     left = substring_dedup.remove_repeated_strings(documents(spark, data_dir))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fill_in_middle_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document rearranged for filling in the middle, and of the text rebuilt from that."""
+    made = fill_in_middle.fill_in_middle(documents(spark, data_dir))
+    restored = fill_in_middle.restored_text(F.col("output"), F.col("form"))
+    digests = [F.sha2(text, 256).alias(name) for name, text in (("output_sha256", F.col("output")), ("restored_sha256", restored))]
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def quality_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probably every document is of good quality, learned from the labels of four of five folds."""
+    docs = documents(spark, data_dir)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    model = quality.fit(docs, labels.where(~in_fold("doc_id", 5, 0)))
+    scored = quality.score_quality(docs, model)
+    return scored.select("doc_id", in_fold("doc_id", 5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
