@@ -20,10 +20,11 @@ def late_arrivals(records: DataFrame, since: dt.date) -> DataFrame:
     """How many days after its requested day each new complaint first shows up.
 
     ``records`` are normalized lines of valid runs with ``run_day``. For each
-    id, the first run day and the least fetch day of its lines in that run;
-    ids whose first line asks for ``since`` or later are counted per lag.
+    id, the day of its first run and the least fetch day of its lines in that run;
+    ids whose first line asks for ``since`` or later are counted per lag. Two runs
+    of one day are told apart by their ids.
     """
-    first = records.groupBy(trimmed_id().alias("cid")).agg(F.min(F.struct("run_day", "fetch_day")).alias("_first"))
+    first = records.groupBy(trimmed_id().alias("cid")).agg(F.min(F.struct("run_id", "run_day", "fetch_day")).alias("_first"))
     return (
         first.where(F.col("_first.fetch_day") >= F.lit(since))
         .groupBy(F.datediff("_first.run_day", "_first.fetch_day").alias("lag_days"))

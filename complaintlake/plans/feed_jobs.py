@@ -1,7 +1,7 @@
 """Jobs of the daily load: feed validation, the landing table's window replacement and run history.
 
 ``complaint_feed_replay_job`` is the daily load applied to every June run:
-it copies the stored landing table into a fresh catalog table (partitioned
+it copies the stored landing table into a fresh one (partitioned
 by ``fetch_day``), applies the runs in ascending id and returns the table.
 ``daily_refresh_job`` continues with the mart rebuild and the data checks.
 """
@@ -9,14 +9,13 @@ by ``fetch_day``), applies the runs in ascending id and returns the table.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from complaintlake.operators import feed_history as H
 from complaintlake.plans.quality_jobs import checked_refresh
-from complaintlake.session import new_workspace
+from complaintlake.session import new_workspace, written
 from complaintlake.sources import feed, landing, tables
 
 # Day the next-load window is computed for, and the first day of the June runs.
@@ -24,23 +23,17 @@ NEXT_LOAD_AS_OF = dt.date(2026, 6, 1)
 FEED_MONTH_START = dt.date(2026, 6, 1)
 # The run previewed by the store diff.
 PREVIEW_RUN_ID = 2026060101
+# The run that the rollback takes back.
+BAD_RUN_ID = 2026061401
 
 
-def new_database(spark: SparkSession, label: str) -> str:
-    """A fresh catalog database stored under the shared folder."""
-    name = f"{label}_{uuid.uuid4().hex[:8]}"
-    spark.sql(f"CREATE DATABASE {name} LOCATION '{new_workspace(spark, label)}/{name}.db'")
-    return name
-
-
-def replayed_landing(spark: SparkSession, stored: DataFrame | None, lines: DataFrame) -> tuple[str, str]:
-    """A new landing table holding ``stored`` with every run of ``lines`` applied; returns (table, ledger)."""
-    db = new_database(spark, "landing")
-    table, ledger = f"{db}.complaints", f"{db}.load_runs"
+def replayed_landing(spark: SparkSession, stored: DataFrame | None, lines: DataFrame) -> str:
+    """The folder of a new landing table that holds ``stored`` with every run of ``lines`` applied."""
+    location = new_workspace(spark, "landing")
     if stored is not None:
-        landing.copy_into_landing(spark, table, stored)
-    landing.apply_feed(spark, table, lines, ledger)
-    return table, ledger
+        landing.copy_into_landing(spark, location, stored)
+    landing.apply_feed(spark, location, lines)
+    return location
 
 
 def feed_normalize_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,13 +56,19 @@ def next_load_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def complaint_feed_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    table, _ = replayed_landing(spark, tables.complaint_raw(spark, data_dir), tables.feed_hits(spark, data_dir))
-    return landing.landing_frame(spark, table)
+    return landing.landing_frame(spark, replayed_landing(spark, tables.complaint_raw(spark, data_dir), tables.feed_hits(spark, data_dir)))
 
 
 def complaint_initial_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    table, _ = replayed_landing(spark, None, tables.feed_hits(spark, data_dir))
-    return landing.landing_frame(spark, table)
+    return landing.landing_frame(spark, replayed_landing(spark, None, tables.feed_hits(spark, data_dir)))
+
+
+def landing_rollback_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replayed landing table after one of its runs turned out to be bad and was undone."""
+    lines = tables.feed_hits(spark, data_dir)
+    location = replayed_landing(spark, tables.complaint_raw(spark, data_dir), lines)
+    landing.undo_run(spark, location, BAD_RUN_ID, lines)
+    return landing.landing_frame(spark, location)
 
 
 def feed_store_diff_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +88,7 @@ def late_arrival_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def complaint_revision_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.revision_history(feed.valid_run_records(tables.feed_hits(spark, data_dir), extra=()))
+    return H.revision_history(feed.valid_run_records(tables.feed_hits(spark, data_dir)))
 
 
 def withdrawn_complaints_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +98,7 @@ def withdrawn_complaints_job(spark: SparkSession, data_dir: str) -> DataFrame:
     the chosen lines); nothing needs to be written to find the missing ids.
     """
     stored, lines = tables.complaint_raw(spark, data_dir), tables.feed_hits(spark, data_dir)
-    _, touched, _, records = landing.plan_feed(landing.day_stats(stored), lines)
+    _, touched, records = landing.plan_feed(landing.day_stats(stored), written(feed.read_lines(lines), "feed-records"))
     return H.withdrawn(records, landing.replay(stored, records, touched))
 
 
@@ -110,7 +109,7 @@ def load_run_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
     runs to the stored table; planning them needs only per-day summaries.
     """
     stored, lines = tables.complaint_raw(spark, data_dir), tables.feed_hits(spark, data_dir)
-    windows, _, _, _ = landing.plan_feed(landing.day_stats(stored), lines)
+    windows, _, _ = landing.plan_feed(landing.day_stats(stored), written(feed.read_lines(lines), "feed-records"))
     return spark.createDataFrame(
         [(w.run_id, w.run_day, w.status, w.load_start, w.load_end) for w in windows], landing.LEDGER_SCHEMA
     )
@@ -144,10 +143,10 @@ def complaint_current_upsert_job(spark: SparkSession, data_dir: str, buckets: in
 def daily_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads the June runs, quarantines bad lines, rebuilds the mart and runs the checks."""
     lines = tables.feed_hits(spark, data_dir)
-    table, _ = replayed_landing(spark, tables.complaint_raw(spark, data_dir), lines)
+    location = replayed_landing(spark, tables.complaint_raw(spark, data_dir), lines)
     workspace = new_workspace(spark, "daily")
     feed.quarantine(lines).write.mode("overwrite").parquet(f"{workspace}/feed_quarantine")
-    return checked_refresh(spark, landing.landing_frame(spark, table), tables.state_regions(spark, data_dir), workspace)
+    return checked_refresh(spark, landing.landing_frame(spark, location), tables.state_regions(spark, data_dir), workspace)
 
 
 # ---------------------------------------------------------------------------
@@ -218,10 +217,10 @@ SELECT run_id, {_TRIMMED} AS complaint_id, count(*) AS lines, min(payload) = max
 FROM recs GROUP BY 1, 2 HAVING count(*) > 1"""
 
 LATE_ARRIVAL_REPORT_SQL = FEED_WITH + f""",
-ids AS (SELECT {_TRIMMED} AS cid, run_day, fetch_day FROM valid_recs),
-f AS (SELECT cid, min(run_day) AS first_run_day FROM ids GROUP BY cid),
-g AS (SELECT f.cid, f.first_run_day, min(ids.fetch_day) AS first_fetch_day
-      FROM f JOIN ids ON ids.cid = f.cid AND ids.run_day = f.first_run_day GROUP BY f.cid, f.first_run_day)
+ids AS (SELECT {_TRIMMED} AS cid, run_id, run_day, fetch_day FROM valid_recs),
+f AS (SELECT cid, min(run_id) AS first_run FROM ids GROUP BY cid),
+g AS (SELECT f.cid, min(ids.run_day) AS first_run_day, min(ids.fetch_day) AS first_fetch_day
+      FROM f JOIN ids ON ids.cid = f.cid AND ids.run_id = f.first_run GROUP BY f.cid)
 SELECT CAST(date_diff('day', first_fetch_day, first_run_day) AS INTEGER) AS lag_days, count(*) AS complaints
 FROM g WHERE first_fetch_day >= DATE '2026-06-01' GROUP BY 1"""
 

@@ -14,7 +14,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and coalesces
 # shuffle partitions at run time, skew handling splits hot partitions, and all
@@ -76,6 +76,13 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Writes ``df`` to a new Parquet table in the shared folder and reads it back, so it is computed once and survives lost executors."""
+    path = new_workspace(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Makes sure ``DataFrame.checkpoint`` has a reliable folder to write to."""
     if not spark.sparkContext.getCheckpointDir():

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from complaintlake.operators.keys import fits_broadcast
-from complaintlake.session import session_conf
+from complaintlake.session import session_conf, written
 from complaintlake.sources.tables import LANDING_TEXT_COLUMNS
 
 # Landing columns read from a differently named feed field; every other
@@ -36,19 +36,21 @@ SOURCE_SCHEMA = "struct<" + ", ".join(f"{feed_field(c)}: variant" for c in LANDI
 REASONS: tuple[str, ...] = ("http_status", "empty", "malformed", "no_source")
 
 
-def parsed_lines(lines: DataFrame) -> DataFrame:
-    """Adds ``_doc`` (the parsed payload, NULL when malformed) and ``_source`` (declared struct).
+def parsed_json(text: Column) -> Column:
+    """The value of a text that is one valid JSON value and nothing else; NULL for any other text.
 
-    The parser stops after the first JSON value and would ignore what follows.
-    So the payload is parsed inside an object whose last field must be reached:
-    text or a second hit behind the first makes the line malformed. Of a
-    repeated key the last value counts.
+    The parser stops after the first value and would ignore what follows. So the
+    text is parsed as the first element of a list whose second one is the text's
+    own digest: no text can end the list early and still show that digest.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit('{"line":'), F.col("payload"), F.lit(',"line_end":1}')))
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]')))
+    return F.when(F.try_variant_get(both, "$[1]", "string") == F.md5(text), F.try_variant_get(both, "$[0]", "variant"))
+
+
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Adds ``_doc`` (the parsed payload, NULL when malformed) and ``_source`` (declared struct). Of a repeated key the last value counts."""
     with session_conf(lines.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
-        parsed = lines.withColumn("_wrapped", wrapped)
-    whole = F.try_variant_get("_wrapped", "$.line_end", "int") == 1
-    parsed = parsed.withColumn("_doc", F.when(whole, F.try_variant_get("_wrapped", "$.line", "variant"))).drop("_wrapped")
+        parsed = lines.withColumn("_doc", parsed_json(F.col("payload")))
     return parsed.withColumn("_source", F.try_variant_get(F.col("_doc"), "$._source", SOURCE_SCHEMA))
 
 
@@ -77,21 +79,55 @@ def quarantine(lines: DataFrame) -> DataFrame:
     )
 
 
-def landing_value(value: Column) -> Column:
-    """A _source field as landing text.
+# A JSON text up to its next number outside of strings, and that number.
+NEXT_NUMBER = r'\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def sent_text(field: str, payload: Column) -> Column:
+    """A _source field's JSON text as it was sent, without white space between its parts."""
+    schema = f"struct<_source: struct<`{field}`: string>>"
+    return F.from_json(payload, schema).getField("_source").getField(field)
+
+
+def landing_value(field: str) -> Column:
+    """A field of a parsed line's _source as landing text.
 
     Absent, null, '', false, 0, [] and {} give ''; a string is kept exactly;
-    anything else gives its compact JSON text.
+    anything else gives its compact JSON text, with keys in the order sent.
     """
+    value = F.col(f"_source.{field}")
     kind = F.schema_of_variant(value)
-    text = F.to_json(value)
+    text = sent_text(field, F.col("payload"))
+    # As a quoted string, a number keeps its digits.
+    number = sent_text(field, F.regexp_replace("payload", NEXT_NUMBER, '$1"$2"'))
     return (
         F.when(value.isNull() | F.is_variant_null(value), F.lit(""))
         .when(kind == "STRING", F.try_variant_get(value, "$", "string"))
         .when(kind == "BOOLEAN", F.when(F.try_variant_get(value, "$", "boolean"), F.lit("true")).otherwise(F.lit("")))
         .when(kind.startswith("ARRAY") | kind.startswith("OBJECT"), F.when(text.isin("[]", "{}"), F.lit("")).otherwise(text))
         .when(F.try_variant_get(value, "$", "double") == 0, F.lit(""))
-        .otherwise(text)
+        .when(kind == "BIGINT", F.to_json(value))
+        .otherwise(number)
+    )
+
+
+def read_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its validation ``reason`` and, where its payload holds a record, the 18 landing columns as text.
+
+    Payloads are parsed once here. Jobs that need a run's status and its records
+    keep this frame, rather than the lines.
+    """
+    parsed = validated_lines(lines)
+    usable = F.col("_source").isNotNull()
+    return parsed.select(
+        "line_id",
+        "run_id",
+        "run_day",
+        "fetch_day",
+        "fetched_at",
+        "reason",
+        usable.alias("has_record"),
+        *[F.when(usable, landing_value(feed_field(c))).alias(c) for c in LANDING_TEXT_COLUMNS],
     )
 
 
@@ -105,33 +141,33 @@ def normalize_records(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFram
         "line_id",
         "run_id",
         "fetch_day",
-        *[landing_value(F.col(f"_source.{feed_field(c)}")).alias(c) for c in LANDING_TEXT_COLUMNS],
+        *[landing_value(feed_field(c)).alias(c) for c in LANDING_TEXT_COLUMNS],
         *extra,
     )
 
 
-def run_status(lines: DataFrame) -> DataFrame:
-    """One row per run: its day, line and bad-line counts and whether it may be applied."""
-    checked = validated_lines(lines)
-    return checked.groupBy("run_id").agg(
+def run_status(read: DataFrame) -> DataFrame:
+    """One row per run of lines as ``read_lines`` gives them: its day, line and bad-line counts and whether it may be applied."""
+    return read.groupBy("run_id").agg(
         F.min("run_day").alias("run_day"),
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("reason").isNotNull()).alias("bad_lines"),
     ).withColumn("valid", F.col("bad_lines") == 0)
 
 
-def valid_run_records(lines: DataFrame, extra: tuple[str, ...] = ("run_day", "fetched_at")) -> DataFrame:
-    """Normalized hits of runs in which every line is usable."""
-    valid = run_status(lines).where(F.col("valid")).select("run_id")
-    side = F.broadcast(valid) if fits_broadcast(valid) else valid
-    return normalize_records(lines, extra).join(side, "run_id", "left_semi")
+def valid_run_records(lines: DataFrame) -> DataFrame:
+    """Normalized hits of runs in which every line is usable. The parsed lines are stored once, then read for both questions."""
+    read = written(read_lines(lines), "feed-records")
+    bad = read.where(F.col("reason").isNotNull()).select("run_id").distinct()
+    side = F.broadcast(bad) if fits_broadcast(bad) else bad
+    return read.join(side, "run_id", "left_anti").drop("reason", "has_record")
 
 
 def run_audit(lines: DataFrame) -> DataFrame:
     """One audit row per run: size, bad lines, hits, distinct ids, fetch days, time span and status."""
     checked = validated_lines(lines)
     ok = F.col("reason").isNull()
-    cid = F.when(ok, landing_value(F.col("_source.complaint_id")))
+    cid = F.when(ok, landing_value("complaint_id"))
     return checked.groupBy("run_id").agg(
         F.min("run_day").alias("run_day"),
         F.count(F.lit(1)).alias("lines"),

@@ -34,13 +34,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from complaintlake.sources.feed import parsed_json
+
 BODY_SCHEMA = "fetch_day date, fetched_at timestamp_ntz, body string"
 RETRY_STATUSES = frozenset({429, 500, 502, 503, 504})
 CONNECTION_WAITS = (10, 20, 30)
 STATUS_WAITS = (0, 4, 8)
 REQUEST_TIMEOUT = 120
-# Upper bound on hits in one day's response, used to number lines.
-LINES_PER_DAY = 10_000_000
+# Bits of a line id that hold the hit's position in its day's body.
+POSITION_BITS = 40
 
 
 def day_request(url: str, day: dt.date) -> str:
@@ -103,14 +105,16 @@ class ComplaintFeedReader(DataSourceReader):
         lanes = min(self.lanes, len(self.days)) or 1
         return [DayGroup(self.days[i::lanes]) for i in range(lanes)]
 
+    def fetch(self, day: dt.date) -> str:
+        """One day's body, by the transport that the options name."""
+        if self.options.get("transport", "http") == "files":
+            return fetch_file(self.options["path"], day)
+        return fetch_http(self.options["url"], day)
+
     def read(self, partition: DayGroup) -> Iterator[tuple]:
-        transport = self.options.get("transport", "http")
         for text in partition.days:
             day = dt.date.fromisoformat(text)
-            if transport == "files":
-                body = fetch_file(self.options["path"], day)
-            else:
-                body = fetch_http(self.options["url"], day)
+            body = self.fetch(day)
             yield (day, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), body)
 
 
@@ -156,26 +160,22 @@ def read_feed(
 def unwrap_bodies(bodies: DataFrame, run_id: int, run_day: dt.date) -> DataFrame:
     """Feed lines (the ``feed_hits`` layout) from response bodies: one line per array element.
 
-    A body that is not a JSON array (malformed, empty or another type) raises
-    an error, so a bad response fails the run instead of erasing a day. Line
-    ids are unique within a run: the day number times ``LINES_PER_DAY`` plus
-    the hit's position in its day's body.
+    A body that is not one JSON array (malformed, empty, another type or with
+    text behind it) raises an error, so a bad response fails the run instead of
+    erasing a day. A line's id consists of its day's number and the hit's position
+    in that day's body, so it is unique within a run.
     """
-    empty = F.coalesce(F.length(F.trim(F.col("body"))), F.lit(0)) == 0
-    checked = bodies.withColumn(
-        "_doc", F.when(empty, F.raise_error(F.lit("empty feed response body"))).otherwise(F.parse_json("body"))
-    )
-    array = F.try_variant_get("_doc", "$", "array<variant>")
-    hits = F.when(array.isNotNull(), array).otherwise(F.raise_error(F.lit("feed response body is not a JSON array")))
-    exploded = checked.select("fetch_day", "fetched_at", F.posexplode(hits).alias("_pos", "_hit"))
+    array = F.try_variant_get(parsed_json(F.col("body")), "$", "array<variant>")
+    hits = F.when(array.isNotNull(), F.from_json("body", "array<string>")).otherwise(F.raise_error(F.lit("feed response body is not a JSON array")))
+    exploded = bodies.select("fetch_day", "fetched_at", F.posexplode(hits).alias("_pos", "payload"))
     return exploded.select(
-        (F.unix_date("fetch_day").cast("long") * F.lit(LINES_PER_DAY) + F.col("_pos")).alias("line_id"),
+        (F.shiftleft(F.unix_date("fetch_day").cast("long"), POSITION_BITS) + F.col("_pos")).alias("line_id"),
         F.lit(run_id).cast("long").alias("run_id"),
         F.lit(run_day).alias("run_day"),
         "fetch_day",
         "fetched_at",
         F.lit(200).alias("http_status"),
-        F.to_json("_hit").alias("payload"),
+        "payload",
     )
 
 

@@ -10,17 +10,19 @@ Applying runs is split into a control plane and a data plane. Planning reads
 only per-day summaries (one row per stored day and one per run and day: the
 latest parsed date), which grow with the calendar, not with the data, and
 walks the runs in order to find every window and, for each touched day, the
-run whose lines end up there. The data plane is then one Spark job: the
-chosen lines are written with a dynamic partition overwrite (one commit for
-all replaced days), days left empty are dropped, and applied runs are
-appended to a ledger so a rerun skips them. The per-day summaries of the
-table are kept in a small statistics table next to it, so a daily load never
-rescans the whole table for its high-water mark.
+run whose lines end up there. The data plane is then one Spark job that writes
+the chosen lines to new folders, one for each day.
+
+One manifest (see ``versions``) names the folder of every day, its summary and
+the runs handled so far. So new and emptied days, summaries and the list of runs
+change together or not at all, a load never rescans the table for its high-water
+mark, and a rerun skips what was applied. Earlier manifests let a bad run be undone.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -29,8 +31,7 @@ from pyspark.sql import functions as F
 
 from complaintlake.functions import columns as C
 from complaintlake.operators.keys import fits_broadcast
-from complaintlake.session import session_conf
-from complaintlake.sources import feed
+from complaintlake.sources import feed, versions
 from complaintlake.sources.tables import LANDING_SCHEMA, LANDING_TEXT_COLUMNS
 
 LANDING_COLUMNS: tuple[str, ...] = LANDING_TEXT_COLUMNS + ("fetch_day", "loaded_at")
@@ -110,20 +111,6 @@ def plan_runs(
     return windows, touched, {day: latest for day, (_, latest) in current.items()}
 
 
-def create_landing_table(spark: SparkSession, table: str) -> None:
-    """Creates the partitioned landing table if it does not exist."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({LANDING_SCHEMA}) USING parquet PARTITIONED BY (fetch_day)")
-
-
-def create_ledger(spark: SparkSession, ledger: str) -> None:
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {ledger} ({LEDGER_SCHEMA}) USING parquet")
-
-
-def applied_runs(spark: SparkSession, ledger: str) -> set[int]:
-    """Run ids the ledger records as handled (one row per run, small)."""
-    return {r[0] for r in spark.table(ledger).select("run_id").distinct().collect()}
-
-
 def _landing_rows(records: DataFrame) -> DataFrame:
     return records.select(*LANDING_TEXT_COLUMNS, "fetch_day", F.col("fetched_at").alias("loaded_at"))
 
@@ -153,120 +140,146 @@ def day_stats(rows: DataFrame) -> dict[dt.date, dt.date | None]:
     return {r["fetch_day"]: r["max_date"] for r in day_high_water(rows).collect()}
 
 
-def stats_table(table: str) -> str:
-    return f"{table}_day_stats"
+def stored_days(content: dict) -> dict[dt.date, dt.date | None]:
+    """The latest parsed ``date_received`` of every day that a manifest names."""
+    return {dt.date.fromisoformat(day): d["latest"] and dt.date.fromisoformat(d["latest"]) for day, d in content.get("days", {}).items()}
 
 
-def load_day_stats(spark: SparkSession, table: str) -> dict[dt.date, dt.date | None]:
-    """Per-day summaries of the landing table, from its statistics table when it has one.
+def write_days(spark: SparkSession, location: str, rows: DataFrame) -> dict[str, dict]:
+    """Writes landing rows to new folders, one for each day, and returns the days' manifest entries.
 
-    The statistics table is kept by this loader, so a daily load reads one row
-    per day instead of scanning ``date_received`` over the whole table; it is
-    rebuilt from the table when missing.
+    Adaptive execution splits a day that is too large for one task, so it gets
+    several files, and puts small days together. The summaries come from the
+    columns just written. ``fetch_day`` must not be null.
     """
-    if spark.catalog.tableExists(stats_table(table)):
-        return {r["fetch_day"]: r["max_date"] for r in spark.table(stats_table(table)).collect()}
-    stats = day_stats(spark.table(table))
-    save_day_stats(spark, table, stats)
-    return stats
-
-
-def save_day_stats(spark: SparkSession, table: str, stats: dict[dt.date, dt.date | None]) -> None:
-    rows = spark.createDataFrame(sorted(stats.items()), "fetch_day date, max_date date")
-    rows.coalesce(1).write.mode("overwrite").saveAsTable(stats_table(table))
+    load = f"load={uuid.uuid4().hex[:12]}"
+    folder = f"{location.rstrip('/')}/days/{load}"
+    rows.select(*LANDING_COLUMNS).hint("rebalance", "fetch_day").write.partitionBy("fetch_day").parquet(folder)
+    made = spark.read.schema(LANDING_SCHEMA).parquet(folder)
+    summary = made.groupBy("fetch_day").agg(F.max(C.parse_day("date_received")).alias("latest"), F.count(F.lit(1)).alias("rows"))
+    return {
+        r["fetch_day"].isoformat(): {"folder": f"{load}/fetch_day={r['fetch_day']}", "latest": r["latest"] and r["latest"].isoformat(), "rows": r["rows"]}
+        for r in summary.collect()
+    }
 
 
 def plan_feed(
-    stored_days: dict[dt.date, dt.date | None],
-    lines: DataFrame,
-    skip: set[int] = frozenset(),
+    days: dict[dt.date, dt.date | None],
+    read: DataFrame,
+    skip: Iterable[int] = (),
+    announced: Iterable[tuple[int, dt.date]] = (),
     lookback_days: int = LOOKBACK_DAYS,
     initial: dt.date = C.CALENDAR_START,
-) -> tuple[list[RunWindow], dict[dt.date, int | None], dict[dt.date, dt.date | None], DataFrame]:
-    """Plans the runs of ``lines`` against a table's per-day summaries.
+) -> tuple[list[RunWindow], dict[dt.date, int | None], DataFrame]:
+    """Plans the runs of parsed lines (``feed.read_lines``) against a table's per-day summaries.
 
-    Returns the windows, the touched days with the run each ends with, the
-    per-day summaries after the runs, and the valid runs' normalized records.
+    Runs in ``announced`` (id and day) that have no line at all count as valid:
+    the feed had nothing for their window. Returns the windows, the touched days
+    with the run each ends with, and the valid runs' records.
     """
-    runs = [
-        (r["run_id"], r["run_day"], r["valid"])
-        for r in feed.run_status(lines).collect()
-        if r["run_id"] not in skip
-    ]
+    skip = set(skip)
+    status = {r["run_id"]: (r["run_day"], r["valid"]) for r in feed.run_status(read).collect()}
+    runs = {run_id: (run_day, True) for run_id, run_day in announced} | status
+    runs = {run_id: run for run_id, run in runs.items() if run_id not in skip}
     # One id per run to apply: a short list, so a plain IN filter selects their records.
-    valid_ids = [run_id for run_id, _, valid in runs if valid]
-    records = feed.normalize_records(lines, ("run_day", "fetched_at")).where(F.col("run_id").isin(valid_ids))
+    records = read.where(F.col("run_id").isin([run_id for run_id, (_, valid) in runs.items() if valid]))
     run_days: dict[int, dict[dt.date, dt.date | None]] = {}
     for r in day_high_water(records, ("run_id", "fetch_day")).collect():
         run_days.setdefault(r["run_id"], {})[r["fetch_day"]] = r["max_date"]
-    windows, touched, after = plan_runs(stored_days, runs, run_days, lookback_days, initial)
-    return windows, touched, after, records
+    windows, touched, _ = plan_runs(days, [(run_id, *run) for run_id, run in runs.items()], run_days, lookback_days, initial)
+    return windows, touched, records
 
 
-def apply_feed(
-    spark: SparkSession,
-    table: str,
-    lines: DataFrame,
-    ledger: str | None = None,
-    lookback_days: int = LOOKBACK_DAYS,
-    initial: dt.date = C.CALENDAR_START,
-) -> list[RunWindow]:
-    """Applies every run of ``lines`` to the landing table, in ascending run id.
+def with_runs(spark: SparkSession, location: str, content: dict, read: DataFrame, **plan) -> tuple[dict, list[RunWindow]]:
+    """What a manifest becomes once the runs that it doesn't list are applied; their days are written, not yet committed."""
+    handled = [run[0] for run in content.get("runs", [])]
+    windows, touched, records = plan_feed(stored_days(content), read, handled, **plan)
+    days = {day: entry for day, entry in content.get("days", {}).items() if dt.date.fromisoformat(day) not in touched}
+    if any(run is not None for run in touched.values()):
+        days |= write_days(spark, location, replacement_rows(records, touched))
+    text = lambda day: day and day.isoformat()
+    runs = [[w.run_id, text(w.run_day), w.status, text(w.load_start), text(w.load_end)] for w in windows]
+    return {"days": days, "runs": content.get("runs", []) + runs}, windows
+
+
+def apply_feed(spark: SparkSession, location: str, lines: DataFrame, **plan) -> list[RunWindow]:
+    """Applies every run of ``lines`` to the landing table at ``location``, in ascending run id, as one commit.
 
-    Invalid runs (any line not a usable hit) change nothing. Runs recorded in
-    the ledger are skipped, so rerunning with the same lines changes nothing.
-    All replaced days are written by one dynamic partition overwrite; nothing
-    changes if the job stops before that commit.
+    Invalid runs (any line not a usable hit) change nothing. Runs that the table
+    lists as handled are skipped, so rerunning with the same lines changes nothing.
+    ``plan`` passes ``announced``, ``lookback_days`` or ``initial`` on to ``plan_feed``.
     """
-    create_landing_table(spark, table)
-    spark.catalog.refreshTable(table)
-    skip: set[int] = set()
-    if ledger:
-        create_ledger(spark, ledger)
-        skip = applied_runs(spark, ledger)
-    lines = lines.persist()
+    before = versions.latest_version(spark, location)
+    read = feed.read_lines(lines).persist()
     try:
-        windows, touched, after, records = plan_feed(load_day_stats(spark, table), lines, skip, lookback_days, initial)
-        if touched:
-            rows = replacement_rows(records, touched)
-            # The overwrite mode must be set on the session that runs the write
-            # (inside a stream that is the micro-batch's own session); in static
-            # mode an overwrite would empty every other day of the table.
-            writer_session = rows.sparkSession
-            with session_conf(writer_session, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-                if writer_session.conf.get("spark.sql.sources.partitionOverwriteMode").lower() != "dynamic":
-                    raise RuntimeError("dynamic partition overwrite is not in effect; refusing to overwrite")
-                write_days(rows, table, overwrite=True)
-            for day in sorted(d for d, run in touched.items() if run is None):
-                spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (fetch_day = DATE'{day.isoformat()}')")
-            spark.catalog.refreshTable(table)
-            save_day_stats(spark, table, after)
+        content, windows = with_runs(spark, location, before.content, read, **plan)
+        if windows:
+            versions.commit(spark, location, before, content)
     finally:
-        lines.unpersist()
-    if ledger and windows:
-        spark.createDataFrame(
-            [(w.run_id, w.run_day, w.status, w.load_start, w.load_end) for w in windows], LEDGER_SCHEMA
-        ).write.insertInto(ledger)
+        read.unpersist()
     return windows
 
 
-def write_days(rows: DataFrame, table: str, overwrite: bool) -> None:
-    """Inserts landing rows into the table, gathered by day.
+def replace_days(spark: SparkSession, location: str, lines: DataFrame, days: Iterable[dt.date]) -> None:
+    """Replaces all stored rows of ``days`` by the lines fetched for them, as one commit.
 
-    Adaptive execution splits a day that is too large for one task, so it gets
-    several files, and puts small days together.
+    Days without lines end up empty; lines of other days are ignored. Any line that
+    is not a usable hit raises an error and leaves the table as it was.
+    """
+    before = versions.latest_version(spark, location)
+    asked = {day.isoformat() for day in days}
+    read = feed.read_lines(lines).persist()
+    try:
+        bad = read.where(F.col("reason").isNotNull()).select("line_id", "reason").first()
+        if bad:
+            raise ValueError(f"line {bad['line_id']} is not a usable hit: {bad['reason']}")
+        fresh = write_days(spark, location, _landing_rows(read.where(F.col("fetch_day").cast("string").isin(sorted(asked)))))
+        kept = {day: entry for day, entry in before.content.get("days", {}).items() if day not in asked}
+        versions.commit(spark, location, before, {"days": kept | fresh, "runs": before.content.get("runs", [])})
+    finally:
+        read.unpersist()
+
+
+def undo_run(spark: SparkSession, location: str, run_id: int, lines: DataFrame) -> bool:
+    """Takes an applied run back and applies the later ones again without it, as one commit.
+
+    The table's days go back to the manifest from before the run. ``lines`` must hold
+    the lines of all runs since; windows are planned anew. The run is listed as undone, so
+    reloading its lines doesn't apply it. Days that ``replace_days`` has replaced since go back
+    too. Returns whether the table changed: a run that was never applied, or is undone already,
+    changes nothing.
     """
-    ordered = rows.select(*LANDING_TEXT_COLUMNS, "loaded_at", "fetch_day")
-    ordered.hint("rebalance", "fetch_day").write.insertInto(table, overwrite=overwrite)
+    latest = versions.latest_version(spark, location)
+    runs = latest.content.get("runs", [])
+    if not any(run[0] == run_id and run[2] == "applied" for run in runs):
+        return False
+    undone = {run[0]: [run[0], run[1], "undone", None, None] for run in runs if run[0] == run_id or run[2] == "undone"}
+    before = latest
+    # Back to a state that none of the undone runs has touched.
+    while any(run[0] == run_id or (run[0] in undone and run[2] == "applied") for run in before.content.get("runs", [])):
+        before = versions.read_version(spark, location, before.number - 1)
+    kept = [run for run in before.content.get("runs", []) if run[0] not in undone]
+    read = feed.read_lines(lines).persist()
+    try:
+        content, _ = with_runs(spark, location, {"days": before.content.get("days", {}), "runs": kept + list(undone.values())}, read)
+        versions.commit(spark, location, latest, content)
+    finally:
+        read.unpersist()
+    return True
 
 
-def copy_into_landing(spark: SparkSession, table: str, rows: DataFrame) -> None:
-    """Creates the landing table and fills it with ``rows`` (an initial or migrated load)."""
-    create_landing_table(spark, table)
-    write_days(rows, table, overwrite=True)
-    spark.catalog.refreshTable(table)
-    save_day_stats(spark, table, day_stats(spark.table(table)))
+def copy_into_landing(spark: SparkSession, location: str, rows: DataFrame) -> None:
+    """Fills the landing table with ``rows`` in place of all it held (an initial or migrated load)."""
+    before = versions.latest_version(spark, location)
+    versions.commit(spark, location, before, {"days": write_days(spark, location, rows), "runs": []})
 
 
-def landing_frame(spark: SparkSession, table: str) -> DataFrame:
-    return spark.table(table).select(*LANDING_COLUMNS)
+def landing_frame(spark: SparkSession, location: str, content: dict | None = None, days: Iterable[str] | None = None) -> DataFrame:
+    """The rows of the table as it stands, or of a given manifest, optionally of some of its days only."""
+    content = versions.latest_version(spark, location).content if content is None else content
+    entries = content.get("days", {})
+    folders = [f"{location.rstrip('/')}/days/{entries[day]['folder']}" for day in (entries if days is None else days) if day in entries]
+    if not folders:
+        return spark.createDataFrame([], LANDING_SCHEMA)
+    reader = spark.read.schema(LANDING_SCHEMA).option("basePath", f"{location.rstrip('/')}/days")
+    return reader.parquet(*folders).select(*LANDING_COLUMNS)

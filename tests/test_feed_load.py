@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 import brute
 from compare import data_dir, multiset_diff
 from complaintlake.plans import feed_jobs
+from complaintlake.session import new_workspace
 from complaintlake.sources import feed, landing, tables
 
 FOLDERS = ("sf0.01", "odd")
@@ -103,20 +104,19 @@ def test_window_replacement_cases_and_rerun(spark):
         (7, 2024031301, dt.date(2024, 3, 13), dt.date(2024, 3, 13), fetched, 200, _hit("7", "2024-03-13", "Closed")),
     ]
     lines = spark.createDataFrame(feed_rows, tables.FEED_HITS_SCHEMA)
-    db = feed_jobs.new_database(spark, "landing_test")
-    table, ledger = f"{db}.complaints", f"{db}.load_runs"
+    table = new_workspace(spark, "landing-test")
     landing.copy_into_landing(spark, table, stored)
-    windows = landing.apply_feed(spark, table, lines, ledger)
+    windows = landing.apply_feed(spark, table, lines)
     assert [(w.run_id, w.status, w.load_start, w.load_end) for w in windows] == [
         (2024031201, "applied", dt.date(2024, 3, 3), dt.date(2024, 3, 12)),
         (2024031301, "rejected", None, None),
     ]
     after = sorted(
-        (r["complaint_id"], r["company_response_to_consumer"]) for r in spark.table(table).collect()
+        (r["complaint_id"], r["company_response_to_consumer"]) for r in landing.landing_frame(spark, table).collect()
     )
     assert after == [("1", "In progress"), ("2", "Closed"), ("4", "Closed"), ("5", "Closed"), ("6", "Closed")]
-    assert landing.apply_feed(spark, table, lines, ledger) == []
-    again = sorted((r["complaint_id"], r["company_response_to_consumer"]) for r in spark.table(table).collect())
+    assert landing.apply_feed(spark, table, lines) == []
+    again = sorted((r["complaint_id"], r["company_response_to_consumer"]) for r in landing.landing_frame(spark, table).collect())
     assert again == after
 
 
