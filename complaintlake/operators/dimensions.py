@@ -2,8 +2,10 @@
 
 Each dimension is the distinct set of observed members (a partial aggregate
 on every map task, then one small shuffle) numbered with dense surrogate keys
-in code-point order. Keys shift when an earlier-sorting member appears, so
-the dimensions and the fact are always rebuilt together.
+in code-point order. In a full rebuild keys shift when an earlier-sorting member
+appears, so dimensions and fact are then rebuilt together. An update passes the
+``known`` dimension instead: its members keep their keys and only the new ones
+are returned, numbered after the highest key.
 """
 
 from __future__ import annotations
@@ -49,7 +51,16 @@ def date_dimension(spark: SparkSession, as_of: dt.date, start: dt.date = C.CALEN
     )
 
 
-def product_dimension(enriched: DataFrame) -> DataFrame:
+def number_members(members: DataFrame, order_by: list[str], key: str, known: DataFrame | None) -> DataFrame:
+    """Keys for distinct members: 1..n, or for those not yet ``known`` the numbers after its highest key."""
+    if known is None:
+        return dense_keys(members, order_by, key)
+    highest = known.agg(F.max(key)).first()[0] or 0
+    new = members.join(known.select(*order_by), order_by, "left_anti").select(*members.columns)
+    return dense_keys(new, order_by, key).withColumn(key, F.col(key) + highest)
+
+
+def product_dimension(enriched: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Distinct (product, sub-product, category) for non-NULL products; NULL sub-products read Unknown."""
     members = (
         enriched.where(F.col("product").isNotNull())
@@ -60,13 +71,13 @@ def product_dimension(enriched: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-    return dense_keys(members, ["product", "sub_product"], "product_key")
+    return number_members(members, ["product", "sub_product"], "product_key", known)
 
 
-def company_dimension(staged: DataFrame) -> DataFrame:
+def company_dimension(staged: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Distinct non-NULL company names exactly as stored."""
     members = staged.where(F.col("company").isNotNull()).select(F.col("company").alias("company_name")).distinct()
-    return dense_keys(members, ["company_name"], "company_key")
+    return number_members(members, ["company_name"], "company_key", known)
 
 
 def state_members(staged: DataFrame) -> DataFrame:
@@ -88,17 +99,17 @@ def name_states(codes: DataFrame, state_regions: DataFrame) -> DataFrame:
     )
 
 
-def geography_dimension(staged: DataFrame, state_regions: DataFrame) -> DataFrame:
+def geography_dimension(staged: DataFrame, state_regions: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Observed state codes, named and given a region from the lookup."""
-    keyed = dense_keys(state_members(staged), ["state_abbrev"], "state_key")
+    keyed = number_members(state_members(staged), ["state_abbrev"], "state_key", known)
     return name_states(keyed, state_regions).select("state_key", "state_abbrev", "state_name", "region")
 
 
-def issue_dimension(staged: DataFrame) -> DataFrame:
+def issue_dimension(staged: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Distinct (issue, sub-issue) for non-NULL issues; NULL sub-issues read Unknown."""
     members = (
         staged.where(F.col("issue").isNotNull())
         .select("issue", F.coalesce("sub_issue", F.lit(C.UNKNOWN)).alias("sub_issue"))
         .distinct()
     )
-    return dense_keys(members, ["issue", "sub_issue"], "issue_key")
+    return number_members(members, ["issue", "sub_issue"], "issue_key", known)

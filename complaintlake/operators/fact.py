@@ -70,8 +70,9 @@ def complaint_fact(
     dims: Dimensions,
     as_of: dt.date,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """One fact row per enriched row (duplicate ids kept), values swapped for keys.
+    """One fact row per enriched row (duplicate ids kept), values swapped for keys; ``keep`` names further columns.
 
     A NULL value or a value missing from its dimension gives a NULL key, so
     the row count always equals the staged count.
@@ -90,6 +91,7 @@ def complaint_fact(
         "consumer_disputed",
         "has_narrative",
         "company_response",
+        *keep,
     )
     product = dims.product.select(
         F.col("product_key"), F.col("product").alias("_dp"), F.col("sub_product").alias("_dsp")
@@ -117,7 +119,7 @@ def complaint_fact(
         max_broadcast_rows=max_broadcast_rows,
         keys=[("_issue", "_di"), ("_sub_issue", "_dsi")],
     )
-    return rows.select(*FACT_COLUMNS)
+    return rows.select(*FACT_COLUMNS, *keep)
 
 
 def complaint_star(

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from complaintlake.functions import columns as C
 from complaintlake.sources.feed import trimmed_id
 from complaintlake.sources.tables import LANDING_TEXT_COLUMNS
 
@@ -100,65 +101,86 @@ def store_diff(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
     return per_id.select("complaint_id", F.col("old_rows").cast("long"), F.col("new_rows").cast("long"), change.alias("change"))
 
 
-def current_candidates(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """Stored rows and valid feed lines as versions of a complaint, with a comparable rank."""
+def _candidates(rows: DataFrame, time: str, from_feed: int, line_id: Column) -> DataFrame:
+    """Rows as versions of a complaint: its id as a number and all that decides which version is later. Other ids are skipped."""
     digits = trimmed_id()
-    stored_rows = stored.select(
-        digits.alias("_cid"),
-        F.struct(
-            F.col("loaded_at").alias("time"),
-            F.lit(0).alias("from_feed"),
-            F.lit(None).cast("long").alias("line_id"),
-            *[F.col(c) for c in LANDING_TEXT_COLUMNS],
-            "fetch_day",
-        ).alias("_v"),
+    version = F.struct(
+        F.col(time).alias("time"),
+        F.lit(from_feed).alias("from_feed"),
+        line_id.cast("long").alias("line_id"),
+        *[F.col(c) for c in LANDING_TEXT_COLUMNS],
+        "fetch_day",
     )
-    feed_rows = records.select(
-        digits.alias("_cid"),
+    numbered = rows.select(F.when(digits.rlike("^[0-9]+$"), digits.try_cast("long")).alias("_id"), version.alias("_v"))
+    return numbered.where(F.col("_id").isNotNull()).select(F.col("_id").alias("complaint_id"), "_v")
+
+
+def stored_candidates(stored: DataFrame) -> DataFrame:
+    """Landing rows as versions of a complaint."""
+    return _candidates(stored, "loaded_at", 0, F.lit(None))
+
+
+def feed_candidates(records: DataFrame) -> DataFrame:
+    """Normalized lines of valid runs as versions of a complaint; at equal times they count as later than stored rows."""
+    return _candidates(records, "fetched_at", 1, F.col("line_id"))
+
+
+# What the table of current complaints keeps of a version: all that decides which one is later, and its columns.
+CURRENT_SCHEMA = (
+    "complaint_id bigint, updated_at timestamp_ntz, from_feed int, line_id bigint, source_complaint_id string, "
+    + ", ".join(f"{c} string" for c in LANDING_TEXT_COLUMNS if c != "complaint_id")
+    + ", fetch_day date"
+)
+
+
+def later_versions(current: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The complaints that ``candidates`` add to the current ones or bring up to date, one row for each id.
+
+    Candidates are reduced to one version per id first (partial aggregation), so a
+    complaint that many runs repeat is compared once.
+    """
+    best = candidates.groupBy("complaint_id").agg(F.max("_v").alias("_new"))
+    stored = current.select(
+        "complaint_id",
         F.struct(
-            F.col("fetched_at").alias("time"),
-            F.lit(1).alias("from_feed"),
-            F.col("line_id"),
-            *[F.col(c) for c in LANDING_TEXT_COLUMNS],
+            F.col("updated_at").alias("time"),
+            "from_feed",
+            "line_id",
+            F.col("source_complaint_id").alias("complaint_id"),
+            *[F.col(c) for c in LANDING_TEXT_COLUMNS if c != "complaint_id"],
             "fetch_day",
-        ).alias("_v"),
+        ).alias("_old"),
+    )
+    later = best.join(stored, "complaint_id", "left").where(F.col("_old").isNull() | (F.col("_new") > F.col("_old")))
+    return later.select(
+        "complaint_id",
+        F.col("_new.time").alias("updated_at"),
+        "_new.from_feed",
+        "_new.line_id",
+        F.col("_new.complaint_id").alias("source_complaint_id"),
+        *[F.col(f"_new.{c}") for c in LANDING_TEXT_COLUMNS if c != "complaint_id"],
+        "_new.fetch_day",
     )
-    both = stored_rows.unionByName(feed_rows)
-    return both.where(F.col("_cid").rlike("^[0-9]+$")).select(
-        F.col("_cid").try_cast("long").alias("complaint_id"), "_v"
-    ).where(F.col("complaint_id").isNotNull())
 
 
-def merge_current(current: DataFrame | None, candidates: DataFrame) -> DataFrame:
-    """Keeps the latest version per complaint id (a merge keyed by id).
+# Days that a company has to answer a complaint after it was sent.
+ANSWER_DAYS = 15
 
-    New candidates are reduced to one version per id (partial aggregation),
-    then full-outer-joined with the current table by id, so the current
-    table, which may be bucketed by id, is not re-aggregated.
+
+def overdue_responses(current: DataFrame, as_of: dt.date, answer_days: int = ANSWER_DAYS) -> DataFrame:
+    """Per company with open complaints: how many are open, overdue on ``as_of`` or without a sent day, and the earliest sent day.
+
+    A complaint is open while its response is exactly 'In progress'. It is overdue
+    from the day after its last day for an answer; without a real sent day it never is.
     """
-    best = candidates.groupBy("complaint_id").agg(F.max("_v").alias("_new"))
-    if current is None:
-        merged = best.select("complaint_id", F.col("_new").alias("_v"))
-    else:
-        cur = current.select(
-            "complaint_id",
-            F.struct(
-                F.col("updated_at").alias("time"),
-                "from_feed",
-                "line_id",
-                F.col("source_complaint_id").alias("complaint_id"),
-                *[F.col(c) for c in LANDING_TEXT_COLUMNS if c != "complaint_id"],
-                "fetch_day",
-            ).alias("_cur"),
+    sent = C.parse_day("date_sent_to_company")
+    return (
+        current.where(F.col("company_response_to_consumer") == "In progress")
+        .groupBy("company")
+        .agg(
+            F.count(F.lit(1)).alias("open_complaints"),
+            F.count_if(F.coalesce(F.datediff(F.lit(as_of), sent) > answer_days, F.lit(False))).alias("overdue"),
+            F.count_if(sent.isNull()).alias("undated"),
+            F.min(sent).alias("oldest_sent"),
         )
-        joined = cur.join(best, "complaint_id", "full_outer")
-        merged = joined.select("complaint_id", F.greatest("_cur", "_new").alias("_v"))
-    return merged.select(
-        "complaint_id",
-        *[F.col(f"_v.{c}").alias(c) for c in LANDING_TEXT_COLUMNS if c != "complaint_id"],
-        F.col("_v.complaint_id").alias("source_complaint_id"),
-        F.col("_v.fetch_day").alias("fetch_day"),
-        F.col("_v.time").alias("updated_at"),
-        F.col("_v.from_feed").alias("from_feed"),
-        F.col("_v.line_id").alias("line_id"),
     )

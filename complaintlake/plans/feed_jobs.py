@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from complaintlake.operators import feed_history as H
+from complaintlake.plans.mart import update_mart
+from complaintlake.plans.mart_jobs import AS_OF
 from complaintlake.plans.quality_jobs import checked_refresh
 from complaintlake.session import new_workspace, written
-from complaintlake.sources import feed, landing, tables
+from complaintlake.sources import current, feed, landing, tables
 
 # Day the next-load window is computed for, and the first day of the June runs.
 NEXT_LOAD_AS_OF = dt.date(2026, 6, 1)
@@ -126,18 +128,33 @@ CURRENT_COLUMNS: tuple[str, ...] = (
 )
 
 
-def complaint_current_upsert_job(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
-    """Merges stored rows and valid feed lines into a table of current records keyed by id.
+def current_complaints(spark: SparkSession, data_dir: str) -> str:
+    """The folder of a table of current complaints that starts as the stored rows and then takes in the valid feed lines."""
+    location = new_workspace(spark, "current")
+    stored, records = tables.complaint_raw(spark, data_dir), tables.feed_hits(spark, data_dir)
+    current.merge_versions(spark, location, H.stored_candidates(stored))
+    current.merge_versions(spark, location, H.feed_candidates(feed.valid_run_records(records)))
+    return location
 
-    The table is bucketed by complaint id, so later merges shuffle only the
-    new candidates. Merging the same input again changes nothing.
-    """
-    candidates = H.current_candidates(tables.complaint_raw(spark, data_dir), feed.valid_run_records(tables.feed_hits(spark, data_dir)))
-    db = new_database(spark, "current")
-    table = f"{db}.complaints_current"
-    merged = H.merge_current(None, candidates)
-    merged.write.bucketBy(buckets, "complaint_id").sortBy("complaint_id").saveAsTable(table)
-    return spark.table(table).select(*CURRENT_COLUMNS)
+
+def complaint_current_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current record per complaint, the latest version winning."""
+    return current.current_frame(spark, current_complaints(spark, data_dir)).select(*CURRENT_COLUMNS)
+
+
+def overdue_responses_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies with unanswered complaints, and how many of these are past their time."""
+    return H.overdue_responses(current.current_frame(spark, current_complaints(spark, data_dir)), AS_OF)
+
+
+def mart_incremental_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table after the mart has followed the landing table through the feed runs, keys kept."""
+    regions = tables.state_regions(spark, data_dir)
+    store, mart = new_workspace(spark, "landing"), new_workspace(spark, "mart")
+    landing.copy_into_landing(spark, store, tables.complaint_raw(spark, data_dir))
+    update_mart(spark, store, regions, AS_OF, mart)
+    landing.apply_feed(spark, store, tables.feed_hits(spark, data_dir))
+    return update_mart(spark, store, regions, AS_OF, mart).fact
 
 
 def daily_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,3 +282,14 @@ keyed AS (SELECT *, TRY_CAST(cid AS BIGINT) AS k FROM cand WHERE regexp_full_mat
 ranked AS (SELECT *, row_number() OVER (PARTITION BY k ORDER BY t DESC, src DESC, lid DESC NULLS LAST, {_RANK_COLUMNS}) AS rn
            FROM keyed WHERE k IS NOT NULL)
 SELECT k AS complaint_id, {_CURRENT_OUT}, fetch_day, t AS updated_at FROM ranked WHERE rn = 1"""
+
+OVERDUE_RESPONSES_SQL = f"""
+WITH current AS ({COMPLAINT_CURRENT_UPSERT_SQL}),
+open AS (
+  SELECT company, CASE WHEN regexp_full_match(left(date_sent_to_company, 10), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                       THEN TRY_CAST(left(date_sent_to_company, 10) AS DATE) END AS sent
+  FROM current WHERE company_response_to_consumer = 'In progress'
+)
+SELECT company, count(*) AS open_complaints, count(*) FILTER (WHERE sent < DATE '2026-06-15') AS overdue,
+       count(*) FILTER (WHERE sent IS NULL) AS undated, min(sent) AS oldest_sent
+FROM open GROUP BY company"""

@@ -16,7 +16,7 @@ from complaintlake.functions import columns as C
 from complaintlake.operators import dimensions as D
 from complaintlake.operators.fact import report_star
 from complaintlake.operators.staging import enrich_product_category, invalid_complaint_rows, stage_complaints
-from complaintlake.plans.mart import build_mart, new_database_name, refresh_mart
+from complaintlake.plans.mart import build_mart, refresh_mart
 from complaintlake.session import new_workspace
 from complaintlake.sources import tables
 
@@ -82,14 +82,13 @@ def complaint_star_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuilds and publishes the whole mart; returns the fact table as written."""
+    """Rebuilds the whole mart; returns the fact table as written."""
     mart = refresh_mart(
         spark,
         tables.complaint_raw(spark, data_dir),
         tables.state_regions(spark, data_dir),
         AS_OF,
         new_workspace(spark, "mart"),
-        database=new_database_name(),
     )
     return mart.fact
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from complaintlake.operators import audit as A
 from complaintlake.operators import quality as Q
-from complaintlake.plans.mart import Mart, build_mart, new_database_name, refresh_mart
+from complaintlake.plans.mart import Mart, build_mart, refresh_mart
 from complaintlake.plans.mart_jobs import AS_OF, MART_WITH
 from complaintlake.session import new_workspace
 from complaintlake.sources import tables
@@ -37,8 +37,8 @@ def record_checks(spark: SparkSession, results: DataFrame, location: str) -> Dat
 
 
 def checked_refresh(spark: SparkSession, raw: DataFrame, state_regions: DataFrame, location: str) -> DataFrame:
-    """Rebuilds and publishes the mart, then runs and records the checks over the written tables."""
-    mart = refresh_mart(spark, raw, state_regions, AS_OF, location, database=new_database_name())
+    """Rebuilds the mart, then runs and records the checks over the written tables."""
+    mart = refresh_mart(spark, raw, state_regions, AS_OF, location)
     results = Q.run_checks(check_tables(mart, state_regions))
     return record_checks(spark, results, mart.location)
 

@@ -36,11 +36,12 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from complaintlake.sources.feed import parsed_json
 
-BODY_SCHEMA = "fetch_day date, fetched_at timestamp_ntz, body string"
+BODY_SCHEMA = "fetch_day date, fetched_at timestamp_ntz, body string, attempts int"
 RETRY_STATUSES = frozenset({429, 500, 502, 503, 504})
 CONNECTION_WAITS = (10, 20, 30)
 STATUS_WAITS = (0, 4, 8)
 REQUEST_TIMEOUT = 120
+CONNECTION_ERRORS = (urllib.error.URLError, http.client.IncompleteRead, ConnectionError, TimeoutError)
 # Bits of a line id that hold the hit's position in its day's body.
 POSITION_BITS = 40
 
@@ -72,7 +73,7 @@ def fetch_http(
                 status_retries += 1
                 continue
             raise
-        except (urllib.error.URLError, http.client.IncompleteRead, ConnectionError, TimeoutError):
+        except CONNECTION_ERRORS:
             if connection_attempt >= len(CONNECTION_WAITS):
                 raise
             sleep(CONNECTION_WAITS[connection_attempt])
@@ -105,21 +106,41 @@ class ComplaintFeedReader(DataSourceReader):
         lanes = min(self.lanes, len(self.days)) or 1
         return [DayGroup(self.days[i::lanes]) for i in range(lanes)]
 
-    def fetch(self, day: dt.date) -> str:
-        """One day's body, by the transport that the options name."""
+    def open(self, request: str, timeout: float):
+        return urllib.request.urlopen(request, timeout=timeout)
+
+    def sleep(self, seconds: float) -> None:
+        time.sleep(seconds)
+
+    def fetch(self, day: dt.date) -> tuple[str | None, int]:
+        """One day's body, by the transport that the options name, and the number of requests it took."""
         if self.options.get("transport", "http") == "files":
-            return fetch_file(self.options["path"], day)
-        return fetch_http(self.options["url"], day)
+            return fetch_file(self.options["path"], day), 1
+        requests = []
+
+        def opener(request: str, timeout: float):
+            requests.append(request)
+            return self.open(request, timeout)
+
+        try:
+            return fetch_http(self.options["url"], day, opener, self.sleep), len(requests)
+        except CONNECTION_ERRORS:
+            if self.options.get("keep_failures") != "true":
+                raise
+            return None, len(requests)
 
     def read(self, partition: DayGroup) -> Iterator[tuple]:
         for text in partition.days:
             day = dt.date.fromisoformat(text)
-            body = self.fetch(day)
-            yield (day, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), body)
+            body, attempts = self.fetch(day)
+            yield (day, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), body, attempts)
 
 
 class ComplaintFeedSource(DataSource):
-    """``complaint_feed``: options start, end (inclusive days), transport, url or path, max_concurrent_requests."""
+    """``complaint_feed``: options start, end (inclusive days), transport, url or path, max_concurrent_requests, keep_failures.
+
+    A day that fails in spite of all retries fails the read. With ``keep_failures`` its body is null instead.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -132,10 +153,6 @@ class ComplaintFeedSource(DataSource):
         return ComplaintFeedReader(self.options)
 
 
-def register(spark: SparkSession) -> None:
-    spark.dataSource.register(ComplaintFeedSource)
-
-
 def read_feed(
     spark: SparkSession,
     start: dt.date,
@@ -143,15 +160,18 @@ def read_feed(
     transport: str = "http",
     location: str | None = None,
     max_concurrent_requests: int = 4,
+    keep_failures: bool = False,
+    source: type[DataSource] = ComplaintFeedSource,
 ) -> DataFrame:
     """Bodies of every day from ``start`` through ``end``, fetched on the executors."""
-    register(spark)
+    spark.dataSource.register(source)
     reader = (
-        spark.read.format("complaint_feed")
+        spark.read.format(source.name())
         .option("start", start.isoformat())
         .option("end", end.isoformat())
         .option("transport", transport)
         .option("max_concurrent_requests", str(max_concurrent_requests))
+        .option("keep_failures", str(keep_failures).lower())
     )
     reader = reader.option("path" if transport == "files" else "url", location or "")
     return reader.load()
