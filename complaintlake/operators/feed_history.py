@@ -8,11 +8,13 @@ which hold at most one row per run.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from complaintlake.functions import columns as C
+from complaintlake.session import written
 from complaintlake.sources.feed import trimmed_id
 from complaintlake.sources.tables import LANDING_TEXT_COLUMNS
 
@@ -184,3 +186,36 @@ def overdue_responses(current: DataFrame, as_of: dt.date, answer_days: int = ANS
             F.min(sent).alias("oldest_sent"),
         )
     )
+
+
+def schema_drift(parsed: DataFrame, known: Sequence[str]) -> DataFrame:
+    """Which fields the feed sends with which JSON type, in how many lines and since which run.
+
+    ``parsed`` are lines as ``feed.parsed_lines`` gives them; those without a record don't count.
+    ``known`` names the fields that the loader reads, which are listed in any case. Lines that lack
+    a field count for it as 'absent', so each field's lines add up to all lines.
+    """
+    records = parsed.where(F.col("_source").isNotNull()).select("run_id", F.try_variant_get("_doc", "$._source", "map<string, variant>").alias("fields"))
+    kind = F.schema_of_variant("value")
+    json_type = (
+        F.when(kind == "STRING", "string")
+        .when(kind == "BOOLEAN", "boolean")
+        .when(kind == "VOID", "null")
+        .when(kind.startswith("ARRAY"), "array")
+        .when(kind.startswith("OBJECT"), "object")
+        .otherwise("number")
+    )
+    lines = F.count(F.lit(1)).alias("lines")
+    sent = written(records.select("run_id", F.explode("fields").alias("field", "value")).groupBy("field", json_type.alias("json_type"), "run_id").agg(lines), "feed-fields")
+    by_type = sent.groupBy("field", "json_type").agg(F.sum("lines").alias("lines"), F.min("run_id").alias("first_run_id"), F.max("run_id").alias("last_run_id"))
+
+    # From here on rows are runs and fields, not lines. A field is absent in a run from as many lines as don't have it.
+    runs = records.groupBy("run_id").agg(lines).select(F.collect_list(F.struct("run_id", "lines")).alias("runs")).scalar()
+    fields = parsed.sparkSession.createDataFrame([(name,) for name in known], "field string").unionByName(sent.select("field")).distinct()
+    in_run = sent.groupBy("field", "run_id").agg(F.sum("lines").alias("lines")).groupBy("field").agg(F.map_from_entries(F.collect_list(F.struct("run_id", "lines"))).alias("sent"))
+    lacking = F.transform("runs", lambda run: F.struct(run.run_id.alias("run_id"), (run.lines - F.coalesce(F.try_element_at("sent", run.run_id), F.lit(0))).alias("lines")))
+    absent = fields.join(in_run, "field", "left").withColumn("runs", runs).select("field", F.explode(lacking).alias("run")).where("run.lines > 0")
+    absent = absent.groupBy("field", F.lit("absent").alias("json_type")).agg(
+        F.sum("run.lines").alias("lines"), F.min("run.run_id").alias("first_run_id"), F.max("run.run_id").alias("last_run_id")
+    )
+    return by_type.unionByName(absent).withColumn("landed", F.col("field").isin(list(known)))

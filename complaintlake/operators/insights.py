@@ -491,3 +491,62 @@ def response_lag_quantiles(lags: DataFrame, accuracy: int = 10000) -> DataFrame:
             F.col("max_lag").cast("int").alias("max_lag"),
         )
     )
+
+
+def response_time_by_company(staged: DataFrame) -> DataFrame:
+    """Days from receipt to forwarding per company: exact median and 90th percentile, both values that occur.
+
+    ``staged`` keeps the landing column ``date_sent_to_company``. Rows are counted per
+    company and number of days first; ranks come from running totals of these counts,
+    so a company's own rows never meet in one task.
+    """
+    days = F.datediff(C.parse_day("raw_date_sent_to_company"), "date_received")
+    counts = staged.where(F.col("company").isNotNull()).groupBy("company", days.alias("days")).agg(_rows().alias("n")).where(F.col("days").isNotNull())
+    company = Window.partitionBy("company")
+    placed = counts.withColumn("up_to", F.sum("n").over(company.orderBy("days"))).withColumn("complaints", F.sum("n").over(company))
+    return placed.groupBy("company", "complaints").agg(
+        F.min(F.when(F.col("up_to") * 2 >= F.col("complaints"), F.col("days"))).alias("median_days"),
+        F.min(F.when(F.col("up_to") * 10 >= F.col("complaints") * 9, F.col("days"))).alias("p90_days"),
+    )
+
+
+def signal_backtest(star: DataFrame, state_regions: DataFrame, first: dt.date = dt.date(2020, 4, 1), last: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
+    """How often markets flagged in a quarter stayed above the national rate in the next one, compared with all markets.
+
+    A market is a category in a state. It is above when its complaints per resident
+    exceed those of its category in all states, compared as exact fractions. It is
+    flagged when it is above with more complaints than in the quarter before. One row for every quarter
+    from ``first`` to ``last`` (their first days); ``lift`` divides the flagged markets' share by that of all.
+    """
+    spark = star.sparkSession
+    exact = lambda c: F.col(c).cast("decimal(38,0)")
+    lookup = state_regions.select("state_abbrev", "population")
+    residents = state_regions.agg(F.sum("population")).first()[0] or 0
+    quarter = (F.year("full_date") * 4 + F.quarter("full_date")).alias("quarter")
+    counts = (
+        star.where(F.col("full_date").isNotNull() & F.col("product_category").isNotNull())
+        .groupBy("product_category", "state_abbrev", quarter)
+        .agg(_rows().alias("n"))
+        .join(F.broadcast(lookup), "state_abbrev")
+        .withColumn("national", F.sum("n").over(Window.partitionBy("product_category", "quarter")))
+        .withColumn("above", exact("n") * F.lit(residents) > exact("national") * F.col("population"))
+    )
+    history = Window.partitionBy("product_category", "state_abbrev").orderBy("quarter")
+    near = lambda column, step: F.when(F.lag("quarter", step).over(history) == F.col("quarter") - step, F.lag(column, step).over(history))
+    judged = counts.select(
+        "quarter",
+        (F.col("above") & (F.col("n") > F.coalesce(near("n", 1), F.lit(0)))).alias("flagged"),
+        F.coalesce(near("above", -1), F.lit(False)).alias("held"),
+    )
+    totals = judged.groupBy("quarter").agg(
+        _rows().alias("markets"),
+        F.count_if("held").alias("markets_held"),
+        F.count_if("flagged").alias("flagged"),
+        F.count_if(F.col("flagged") & F.col("held")).alias("flagged_held"),
+    )
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("interval 3 months"))).alias("quarter_start"))
+    numbered = days.withColumn("quarter", F.year("quarter_start") * 4 + F.quarter("quarter_start"))
+    every = numbered.join(totals, "quarter", "left").fillna(0)
+    lift = (F.col("flagged_held") / F.col("flagged")) / (F.col("markets_held") / F.col("markets"))
+    columns = ["quarter_start", "markets", "markets_held", "flagged", "flagged_held"]
+    return every.select(*columns, F.when((F.col("flagged") > 0) & (F.col("markets_held") > 0), lift).alias("lift"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -134,3 +136,24 @@ def filter_star(
             continue
         star = star.where(F.col(column).isin(chosen))
     return star
+
+
+CUBE_ATTRIBUTES = {"product_category": "all_categories", "year": "all_years", "state_abbrev": "all_states"}
+
+
+def dashboard_cube(star: DataFrame) -> DataFrame:
+    """Figures for every category, year and state and for all their totals, eight groupings in one pass.
+
+    A flag such as ``all_years`` tells a total from a group whose value is missing.
+    Rows are first counted per company, so distinct companies need no second pass over
+    them and only counts are expanded to the eight groupings. Without complaints there is no row.
+    """
+    attributes = list(CUBE_ATTRIBUTES)
+    counts = [F.count(F.lit(1)).alias("complaints"), C.count_true("consumer_disputed").alias("disputed"), C.count_true("timely_response").alias("timely")]
+    per_company = star.groupBy(*attributes, "company_name").agg(*counts)
+    kept = [[*some, "company_name"] for n in range(len(attributes) + 1) for some in combinations(attributes, n)]
+    flags = [(F.grouping(c) == 1).alias(flag) for c, flag in CUBE_ATTRIBUTES.items()]
+    sums = [F.sum(c).alias(c) for c in ("complaints", "disputed", "timely")]
+    expanded = per_company.groupingSets(kept, *attributes, "company_name").agg(*flags, *sums)
+    # A company is one row in each group now; those without a name don't count as one.
+    return expanded.groupBy(*attributes, *CUBE_ATTRIBUTES.values()).agg(*sums, F.count("company_name").alias("companies"))

@@ -121,6 +121,12 @@ def feed_repeated_hits_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.repeated_hits(feed.normalize_records(tables.feed_hits(spark, data_dir), extra=("payload",)))
 
 
+def feed_schema_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields and JSON types of the feed, also those that the loader drops or blanks."""
+    known = [feed.feed_field(c) for c in tables.LANDING_TEXT_COLUMNS]
+    return H.schema_drift(feed.parsed_lines(tables.feed_hits(spark, data_dir)), known)
+
+
 CURRENT_COLUMNS: tuple[str, ...] = (
     ("complaint_id",)
     + tuple(c for c in tables.LANDING_TEXT_COLUMNS if c != "complaint_id")
@@ -293,3 +299,16 @@ open AS (
 SELECT company, count(*) AS open_complaints, count(*) FILTER (WHERE sent < DATE '2026-06-15') AS overdue,
        count(*) FILTER (WHERE sent IS NULL) AS undated, min(sent) AS oldest_sent
 FROM open GROUP BY company"""
+
+FEED_SCHEMA_DRIFT_SQL = f"""
+WITH recs AS (
+  SELECT run_id, json_extract(payload, '$._source') AS source FROM feed_hits
+  WHERE json_valid(payload) AND json_type(CASE WHEN json_valid(payload) THEN payload END, '$._source') = 'OBJECT'
+),
+fields AS (SELECT DISTINCT unnest(json_keys(source)) AS field FROM recs UNION SELECT unnest({[feed.feed_field(c) for c in tables.LANDING_TEXT_COLUMNS]})),
+kinds AS (SELECT field, run_id, json_type(source, '$."' || field || '"') AS kind FROM recs, fields)
+SELECT field, CASE WHEN kind IS NULL THEN 'absent' WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('BOOLEAN', 'ARRAY', 'OBJECT', 'NULL') THEN lower(kind)
+                   ELSE 'number' END AS json_type,
+       count(*) AS lines, min(run_id) AS first_run_id, max(run_id) AS last_run_id,
+       field IN {tuple(feed.feed_field(c) for c in tables.LANDING_TEXT_COLUMNS)} AS landed
+FROM kinds GROUP BY ALL"""

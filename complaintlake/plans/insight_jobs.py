@@ -35,6 +35,14 @@ def company_month_spikes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.company_month_spikes(star(spark, data_dir))
 
 
+def response_time_by_company_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.response_time_by_company(staged(spark, data_dir, keep=("date_sent_to_company",)))
+
+
+def signal_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.signal_backtest(star(spark, data_dir), tables.state_regions(spark, data_dir))
+
+
 def company_trend_slope_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.company_trend_slope(star(spark, data_dir))
 
@@ -304,3 +312,43 @@ t AS (SELECT unnest(list_distinct(list_filter(list_transform(string_split(raw_ta
 SELECT tag, product_category, count(*) AS complaint_count,
        {_pct(_TIMELY, 'count(*)')} AS pct_timely, {_pct(_DISPUTED, 'count(*)')} AS pct_disputed
 FROM t GROUP BY tag, product_category"""
+
+RESPONSE_TIME_BY_COMPANY_SQL = """
+WITH parsed AS (
+  SELECT company, CASE WHEN regexp_full_match(left(date_received, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(left(date_received, 10) AS DATE) END AS received,
+         CASE WHEN regexp_full_match(left(date_sent_to_company, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(left(date_sent_to_company, 10) AS DATE) END AS sent
+  FROM complaint_raw WHERE TRY_CAST(NULLIF(regexp_extract(complaint_id, '^\\s*([+-]?[0-9]+)\\s*$', 1), '') AS BIGINT) IS NOT NULL AND company IS NOT NULL
+),
+ranked AS (
+  SELECT company, CAST(sent - received AS INTEGER) AS days, row_number() OVER (PARTITION BY company ORDER BY sent - received) AS place,
+         count(*) OVER (PARTITION BY company) AS n
+  FROM parsed WHERE received IS NOT NULL AND sent IS NOT NULL
+)
+SELECT company, n AS complaints, max(days) FILTER (WHERE place = (n + 1) // 2) AS median_days, max(days) FILTER (WHERE place = (9 * n + 9) // 10) AS p90_days
+FROM ranked GROUP BY company, n"""
+
+SIGNAL_BACKTEST_SQL = MART_WITH + """,
+quarters AS (SELECT CAST(unnest(generate_series(DATE '2020-01-01', DATE '2026-04-01', INTERVAL 3 MONTH)) AS DATE) AS q),
+market AS (SELECT product_category, s.state_abbrev, population FROM (SELECT DISTINCT product_category FROM star WHERE product_category IS NOT NULL), state_regions s),
+n AS (
+  SELECT q, m.product_category, m.state_abbrev, any_value(population) AS population, count(f.complaint_id) AS n
+  FROM quarters CROSS JOIN market m
+  LEFT JOIN star f ON f.product_category = m.product_category AND f.state_abbrev = m.state_abbrev AND date_trunc('quarter', f.full_date) = q
+  GROUP BY ALL
+),
+rated AS (
+  SELECT *, CAST(n AS HUGEINT) * (SELECT sum(population) FROM state_regions) > CAST(sum(n) OVER (PARTITION BY q, product_category) AS HUGEINT) * population AS above,
+  FROM n
+),
+judged AS (
+  SELECT q, n, above AND n > lag(n) OVER w AS flagged, coalesce(lead(above) OVER w, false) AS held
+  FROM rated WINDOW w AS (PARTITION BY product_category, state_abbrev ORDER BY q)
+),
+totals AS (
+  SELECT q, count(*) FILTER (WHERE n > 0) AS markets, count(*) FILTER (WHERE n > 0 AND held) AS markets_held,
+         count(*) FILTER (WHERE flagged) AS flagged, count(*) FILTER (WHERE flagged AND held) AS flagged_held
+  FROM judged GROUP BY q
+)
+SELECT q AS quarter_start, coalesce(markets, 0) AS markets, coalesce(markets_held, 0) AS markets_held, coalesce(flagged, 0) AS flagged, coalesce(flagged_held, 0) AS flagged_held,
+       CASE WHEN flagged > 0 AND markets_held > 0 THEN (flagged_held / flagged) / (markets_held / markets) END AS lift
+FROM quarters LEFT JOIN totals USING (q) WHERE q BETWEEN DATE '2020-04-01' AND DATE '2026-01-01'"""

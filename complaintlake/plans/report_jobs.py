@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from complaintlake.operators import reports as R
-from complaintlake.plans.mart_jobs import MART_WITH, star
+from complaintlake.plans.mart import read_mart, refresh_mart
+from complaintlake.plans.mart_jobs import AS_OF, MART_WITH, star
+from complaintlake.session import new_workspace, written
+from complaintlake.sources import tables
 
 # The selection of the filtered headline figures: categories, years and states.
 SELECTED_CATEGORIES: tuple[str, ...] = ("Cards", "Lending")
@@ -151,6 +154,13 @@ def dashboard_bundle_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard_bundle(star(spark, data_dir))
 
 
+def dashboard_cube_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All figures of the dashboard for any selection and total, from the stored mart, written as a table."""
+    location = new_workspace(spark, "mart")
+    refresh_mart(spark, tables.complaint_raw(spark, data_dir), tables.state_regions(spark, data_dir), AS_OF, location)
+    return written(R.dashboard_cube(read_mart(spark, location).star()), "dashboard-cube")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL over the star of the mart (see ``mart_jobs.MART_WITH``).
 # ---------------------------------------------------------------------------
@@ -215,3 +225,9 @@ FROM sel"""
 FILTERED_TOP_PRODUCTS_SQL = MART_WITH + """
 SELECT product, count(*) AS complaint_count FROM star WHERE year = 2024 GROUP BY product
 ORDER BY complaint_count DESC, product ASC NULLS LAST LIMIT 10"""
+
+DASHBOARD_CUBE_SQL = MART_WITH + """
+SELECT product_category, year, state_abbrev, grouping(product_category) = 1 AS all_categories, grouping(year) = 1 AS all_years,
+       grouping(state_abbrev) = 1 AS all_states, count(*) AS complaints, count(*) FILTER (WHERE consumer_disputed) AS disputed,
+       count(*) FILTER (WHERE timely_response) AS timely, count(DISTINCT company_name) AS companies
+FROM star GROUP BY CUBE (product_category, year, state_abbrev)"""

@@ -31,11 +31,14 @@ from pyspark.sql import functions as F
 
 from complaintlake.functions import columns as C
 from complaintlake.operators.keys import fits_broadcast
+from complaintlake.session import session_conf
 from complaintlake.sources import feed, versions
 from complaintlake.sources.tables import LANDING_SCHEMA, LANDING_TEXT_COLUMNS
 
 LANDING_COLUMNS: tuple[str, ...] = LANDING_TEXT_COLUMNS + ("fetch_day", "loaded_at")
 LOOKBACK_DAYS = 7
+# Days are listed by one task each unless this setting bounds the tasks.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 LEDGER_SCHEMA = "run_id bigint, run_day date, status string, load_start date, load_end date"
 
 
@@ -149,13 +152,16 @@ def write_days(spark: SparkSession, location: str, rows: DataFrame) -> dict[str,
     """Writes landing rows to new folders, one for each day, and returns the days' manifest entries.
 
     Adaptive execution splits a day that is too large for one task, so it gets
-    several files, and puts small days together. The summaries come from the
-    columns just written. ``fetch_day`` must not be null.
+    several files. The summaries come from the columns just written. ``fetch_day`` must not be null.
     """
     load = f"load={uuid.uuid4().hex[:12]}"
     folder = f"{location.rstrip('/')}/days/{load}"
-    rows.select(*LANDING_COLUMNS).hint("rebalance", "fetch_day").write.partitionBy("fetch_day").parquet(folder)
-    made = spark.read.schema(LANDING_SCHEMA).parquet(folder)
+    gathered = rows.select(*LANDING_COLUMNS).hint("rebalance", "fetch_day")
+    # Writing a day costs a file, however small it is, so tasks with few rows but many days are not merged.
+    with session_conf(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        gathered.write.partitionBy("fetch_day").parquet(folder)
+    with session_conf(spark, LISTING_TASKS, "32"):
+        made = spark.read.schema(LANDING_SCHEMA).parquet(folder)
     summary = made.groupBy("fetch_day").agg(F.max(C.parse_day("date_received")).alias("latest"), F.count(F.lit(1)).alias("rows"))
     return {
         r["fetch_day"].isoformat(): {"folder": f"{load}/fetch_day={r['fetch_day']}", "latest": r["latest"] and r["latest"].isoformat(), "rows": r["rows"]}
@@ -282,4 +288,5 @@ def landing_frame(spark: SparkSession, location: str, content: dict | None = Non
     if not folders:
         return spark.createDataFrame([], LANDING_SCHEMA)
     reader = spark.read.schema(LANDING_SCHEMA).option("basePath", f"{location.rstrip('/')}/days")
-    return reader.parquet(*folders).select(*LANDING_COLUMNS)
+    with session_conf(spark, LISTING_TASKS, "32"):
+        return reader.parquet(*folders).select(*LANDING_COLUMNS)
