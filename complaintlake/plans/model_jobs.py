@@ -1,4 +1,4 @@
-"""Model-backed jobs: the narrative category classifier and the volume forecast."""
+"""Model-backed jobs: the narrative category classifier, the themes of narratives and the volume forecast."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from complaintlake.functions import columns as C
 from complaintlake.operators.audit import latest_stored_version
 from complaintlake.operators.classifier import fit_category_model, predict_categories
 from complaintlake.operators.forecast import complaint_volume_forecast
-from complaintlake.plans.mart_jobs import AS_OF, star
+from complaintlake.operators.themes import narrative_themes
+from complaintlake.plans.mart_jobs import AS_OF, staged, star
 from complaintlake.sources import tables
 
 # Complaints whose id is a multiple of this are held out of training.
@@ -38,3 +39,8 @@ def narrative_category_classifier_job(spark: SparkSession, data_dir: str) -> Dat
 def complaint_volume_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next quarter's monthly counts per category from the whole monthly history."""
     return complaint_volume_forecast(star(spark, data_dir), AS_OF)
+
+
+def narrative_themes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What complaints are about beyond their issue labels, and how each theme grows or fades by month."""
+    return narrative_themes(staged(spark, data_dir))
