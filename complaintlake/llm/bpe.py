@@ -13,7 +13,6 @@ import base64
 import hashlib
 import heapq
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
 
 import duckdb
 import numpy as np
@@ -266,12 +265,6 @@ def contract_long(piece: bytes, ranks: dict[bytes, int]) -> bytes:
     return np.array(found, "<u4").tobytes()
 
 
-@cache
-def coder(path: str) -> RankCoder:
-    """One coder for each Python worker and file."""
-    return RankCoder(read_ranks(path))
-
-
 def encode_and_decode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encodes every text, decodes the ids again and returns both.
 
@@ -282,7 +275,8 @@ def encode_and_decode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id",
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = coder(ranks_path)
+        # Made for each task: a worker lives on after it, and would keep the lookups while other jobs need the memory.
+        tokens = RankCoder(read_ranks(ranks_path))
         for part in slices(batches, most=SLICE_BYTES):
             ids = tokens.encode(part["text"].to_pylist())
             decoded = tokens.decode(ids)

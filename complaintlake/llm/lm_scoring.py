@@ -3,8 +3,8 @@
 The tree spells texts byte by byte: lower-cased words with a gap behind each, and
 an end. It keeps the contexts (last few bytes) after which the next one is
 distributed differently than after the shorter context; a byte is scored in the
-longest context kept. The tree is a table, so it grows with the training texts. A token's probability mixes how often it occurs with how
-the tree spells it. Everything is counted over all training texts.
+longest context kept. The tree is a table, so it grows with the training texts. A
+token's probability mixes how often it occurs with how the tree spells it. Everything is counted over all training texts.
 """
 
 from __future__ import annotations
@@ -172,8 +172,8 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     end. Returns ``id_col``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (sum of log10((c + 1) / (N + V + 1)) with a
     token's count c, all tokens N and distinct tokens V) and ``score`` (log10 of
-    the text's probability by the model; a word not seen in training counts as
-    any such word). Words are told apart by 64-bit hashes.
+    the text's probability by the model; all different texts' probabilities sum to
+    at most 1). Words are told apart by 64-bit hashes.
 
     A null text counts as empty: its only token is the end. Without training
     texts every token is unknown and every symbol equally likely. Repeated rows
@@ -196,12 +196,13 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     summed = words.agg(F.coalesce(F.sum("known"), F.lit(0)), F.count(F.lit(1))).first()
     total, distinct = summed[0] + texts, summed[1] + bool(texts)
     unit = float(total + distinct + 1)
-    common = words.where(F.col("known") * COMMON >= total).orderBy("key").toPandas()
+    common = words.where(F.col("known") * COMMON >= total).orderBy("key").toArrow()
     symbols = chances.agg(F.sum("n")).first()[0] or 0
-    frequent = chances.where((F.col("n") > 0) & (F.col("n") * COMMON_STRINGS >= symbols)).select("string", F.log10("chance").cast("float").alias("log")).toPandas().sort_values("string")
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (frequent["string"].to_numpy(np.int64), frequent["log"].to_numpy(np.float32), common["key"].to_numpy(np.int64), common["known"].to_numpy(np.int64))
-    )
+    frequent = chances.where((F.col("n") > 0) & (F.col("n") * COMMON_STRINGS >= symbols)).select("string", F.log10("chance").cast("float").alias("log")).toArrow()
+    strings_known = frequent["string"].to_numpy()
+    order = np.argsort(strings_known)
+    shared = docs.sparkSession.sparkContext.broadcast((strings_known[order], frequent["log"].to_numpy()[order], common["key"].to_numpy(), common["known"].to_numpy()))
+    del frequent, strings_known, order
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, frequent_logs, keys, known = shared.value
@@ -255,7 +256,9 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     joined = tokens.join(words, F.col("word").isNotNull() & (F.col("sought") == F.col("key")), "left")
     is_word = F.col("word").isNotNull()
     chance = F.when(is_word, (F.coalesce("known", F.lit(0)) + 1) / F.lit(unit)).otherwise(F.pow(F.lit(10.0), F.col("own")))
-    mixed = F.log10(WHOLE * chance + (1 - WHOLE) * F.pow(F.lit(10.0), F.col("score")))
+    spelling = F.pow(F.lit(10.0), F.col("score"))
+    # All unseen words together have the chance of one; how each is spelled says what share of it is its own.
+    mixed = F.log10(WHOLE * F.when(is_word & F.col("known").isNull(), chance * spelling).otherwise(chance) + (1 - WHOLE) * spelling)
     return (
         joined.groupBy("uid")
         .agg(

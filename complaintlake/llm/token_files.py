@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from complaintlake.llm.bpe import FIRST, ChunkLookup, chunk_text
@@ -94,11 +95,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
     Returns one row per shard in order: ``shard``, ``start`` (ids in earlier
     shards), ``n_docs``, ``n_tokens``. A null text has the end id only. Rows
-    without an id come first; rows that repeat an id are ordered by text. An
+    without an id come first; rows that repeat an id are ordered by a hash of the text. An
     empty table has no shards.
     """
     rows = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"))
-    ordered = rows.repartitionByRange("id", "text").sortWithinPartitions("id", "text")
+    # The hash deals rows that repeat an id to ranges, so ranges are found without sampling whole texts.
+    ordered = rows.repartitionByRange("id", F.xxhash64("text")).sortWithinPartitions("id", F.xxhash64("text"), "text")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, shard = tokenizer_coder(tokenizer_path), TaskContext.get().partitionId()

@@ -203,12 +203,22 @@ def test_language_model_scores(docs, empty):
     for r in scored:
         assert (r.n_tokens, r.n_known) in [x[:2] for x in expected[r.doc_id]] and r.train_tokens == total
         assert min(abs(r.base_score - x[2]) for x in expected[r.doc_id]) < 1e-6
-        # Half of each token's probability is its own frequency, as in the base score.
-        assert r.base_score + r.n_tokens * np.log10(0.5) <= r.score < 0
+        # Half of a known token's probability is its own frequency, as in the base score. An unknown one is spelled.
+        assert r.score < 0 and (r.n_known < r.n_tokens or r.base_score + r.n_tokens * np.log10(0.5) <= r.score)
     assert lm_scoring.score_texts(docs, empty).where("n_known > 0").count() == 0
     assert lm_scoring.score_texts(empty, docs).count() == 0
 
 
+def test_probabilities_of_different_texts_sum_to_one_at_most(spark):
+    """All words of up to three of eight letters, alone in a text, most of them unknown."""
+    letters = "abcdefgh"
+    every = [x + y + z for x in letters for y in ["", *letters] for z in (["", *letters] if y else [""])]
+    training = spark.createDataFrame([(w,) for w in every[::9] for _ in range(3)] + [("",)], "text string")
+    scores = lm_scoring.score_texts(spark.createDataFrame(list(enumerate(["", *every])), "doc_id long, text string"), training).collect()
+    assert len(scores) == len(every) + 1
+    assert 0.3 < sum(10**r.score for r in scores) <= 1
+
+
 def test_suffix_tree_keeps_rare_contexts_of_any_script(spark, monkeypatch):
     """Made-up texts: a rare word in another script among many common ones."""
     common = spark.range(60_000).select(F.concat(F.lit("plain words here "), F.col("id").cast("string"), F.lit(" and more of them " * 4)).alias("text"))
