@@ -78,7 +78,7 @@ def language_id_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def lm_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under models learned from six of seven folds."""
     docs = documents(spark, data_dir)
-    scored = lm_scoring.score_texts(docs, docs.where(~in_fold("doc_id", 7, 2)))
+    scored = lm_scoring.score_texts(docs, ~in_fold("doc_id", 7, 2))
     return scored.withColumn("held_out", in_fold("doc_id", 7, 2)).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

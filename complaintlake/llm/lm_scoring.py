@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from complaintlake.llm.storage import stored
@@ -46,7 +46,7 @@ COMMON_STRINGS = 4_000_000
 
 # Share of a token's probability that comes from how often it occurs; the rest
 # comes from how the tree spells it after what stands before.
-WHOLE = 0.5
+WHOLE = 0.2
 
 # Counts that a task holds before it passes them on.
 HELD_COUNTS = 2_000_000
@@ -63,8 +63,13 @@ class Counter:
     def __init__(self, kind: int):
         self.kind, self.keys, self.counts, self.size = kind, [], [], 0
 
-    def add(self, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
-        found, counts = np.unique(keys, return_counts=True)
+    def add(self, keys: np.ndarray, counted: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+        """Adds one for each key; for keys that aren't ``counted`` it only notes that they occur."""
+        if counted is None:
+            found, counts = np.unique(keys, return_counts=True)
+        else:
+            found, at = np.unique(keys, return_inverse=True)
+            counts = np.bincount(at, counted, len(found)).astype(np.int64)
         self.keys.append(found)
         self.counts.append(counts)
         self.size += len(found)
@@ -121,21 +126,23 @@ def _counted(docs: DataFrame, text_col: str, count) -> DataFrame:
     return rows.groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
-def string_chances(docs: DataFrame, training: DataFrame, text_col: str = "text") -> DataFrame:
-    """The suffix tree's answer for every string of DEPTH + 1 symbols in either table.
+def string_chances(docs: DataFrame, learn: Column, text_col: str = "text") -> DataFrame:
+    """The suffix tree's answer for every string of DEPTH + 1 symbols in ``docs``, learned from the rows that meet ``learn``.
 
-    Returns ``string``, ``n`` (how often ``training`` has it) and ``chance``, the
+    Returns ``string``, ``n`` (how often the training texts have it) and ``chance``, the
     probability of its last symbol after the longest context kept.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = Counter(0)
         for part in slices(batches):
-            yield from counter.add(strings(spell(part["text"])[0]))
+            spelled, _ = spell(part["text"])
+            # A text's symbols end with the one for its end.
+            sizes = np.diff(np.append(-1, np.flatnonzero(spelled == END)))
+            yield from counter.add(strings(spelled), np.repeat(part["learn"].to_numpy(zero_copy_only=False), sizes))
         yield from counter.flush()
 
-    made = [d.select(d[text_col].alias("text")).mapInArrow(count, "kind int, key long, n long") for d in (training, docs)]
-    seen = made[0].select("key", "n").unionByName(made[1].select("key", F.lit(0).cast("long").alias("n")))
+    seen = docs.select(docs[text_col].alias("text"), F.coalesce(learn, F.lit(False)).alias("learn")).mapInArrow(count, "kind int, key long, n long")
     levels = [stored(seen.groupBy("key").agg(F.sum("n").alias("n")), "symbol-strings")]
     for depth in range(DEPTH - 1, -1, -1):
         ending = F.col("key").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1))
@@ -165,8 +172,8 @@ def _rows(uid: np.ndarray, token: np.ndarray, **columns) -> pa.RecordBatch:
     return made.cast(pa.schema({"uid": pa.int64(), "token": pa.int64(), "id": columns["id"].type} | kinds))
 
 
-def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Scores every whole text by a suffix tree and by single words, both learned from all of ``training``.
+def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Scores every whole text by a suffix tree and by single words, both learned from all texts that meet ``learn``.
 
     Tokens are the words ``[^\\x20\\x09-\\x0D]+`` with A-Z lower-cased, then one
     end. Returns ``id_col``, ``n_tokens``, ``n_known`` (tokens seen in training),
@@ -189,8 +196,8 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
         yield from words.flush()
         yield pa.RecordBatch.from_pydict({"kind": [2], "key": [END_OF_TEXT], "n": [texts]}).cast(pa.schema([("kind", pa.int32()), ("key", pa.int64()), ("n", pa.int64())]))
 
-    counts = stored(_counted(training, text_col, count_words), "word-counts")
-    chances = string_chances(docs, training, text_col)
+    counts = stored(_counted(docs.where(learn), text_col, count_words), "word-counts")
+    chances = string_chances(docs, learn, text_col)
     words = counts.where("kind = 0").select("key", F.col("n").alias("known"))
     texts = (counts.where("kind = 2").first() or [0, 0, 0])[2]
     summed = words.agg(F.coalesce(F.sum("known"), F.lit(0)), F.count(F.lit(1))).first()

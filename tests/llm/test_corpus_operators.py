@@ -198,15 +198,20 @@ def test_language_model_scores(docs, empty):
     for i, t in pairs(docs):
         tokens = [*words(t), None]
         expected[i].append((len(tokens), sum(counts[w] > 0 for w in tokens), sum(np.log10((counts[w] + 1) / unit) for w in tokens)))
-    scored = lm_scoring.score_texts(docs, training).collect()
+    scored = lm_scoring.score_texts(docs, F.expr("doc_id % 3 > 0")).collect()
     assert len(scored) == docs.count()
     for r in scored:
         assert (r.n_tokens, r.n_known) in [x[:2] for x in expected[r.doc_id]] and r.train_tokens == total
         assert min(abs(r.base_score - x[2]) for x in expected[r.doc_id]) < 1e-6
-        # Half of a known token's probability is its own frequency, as in the base score. An unknown one is spelled.
-        assert r.score < 0 and (r.n_known < r.n_tokens or r.base_score + r.n_tokens * np.log10(0.5) <= r.score)
-    assert lm_scoring.score_texts(docs, empty).where("n_known > 0").count() == 0
-    assert lm_scoring.score_texts(empty, docs).count() == 0
+        # A share of a known token's probability is its own frequency, as in the base score. An unknown one is spelled.
+        assert r.score < 0 and (r.n_known < r.n_tokens or r.base_score + r.n_tokens * np.log10(lm_scoring.WHOLE) <= r.score)
+    assert lm_scoring.score_texts(docs, F.lit(False)).where("n_known > 0").count() == 0
+    assert lm_scoring.score_texts(empty, F.lit(True)).count() == 0
+
+
+def asked_and_learned(asked, training):
+    """Texts to score, then texts without an id to learn from, and what tells these apart."""
+    return asked.withColumn("learn", F.lit(False)).unionByName(training.select(F.lit(None).cast("long").alias("doc_id"), "text", F.lit(True).alias("learn"))), F.col("learn")
 
 
 def test_probabilities_of_different_texts_sum_to_one_at_most(spark):
@@ -214,7 +219,8 @@ def test_probabilities_of_different_texts_sum_to_one_at_most(spark):
     letters = "abcdefgh"
     every = [x + y + z for x in letters for y in ["", *letters] for z in (["", *letters] if y else [""])]
     training = spark.createDataFrame([(w,) for w in every[::9] for _ in range(3)] + [("",)], "text string")
-    scores = lm_scoring.score_texts(spark.createDataFrame(list(enumerate(["", *every])), "doc_id long, text string"), training).collect()
+    asked = spark.createDataFrame(list(enumerate(["", *every])), "doc_id long, text string")
+    scores = lm_scoring.score_texts(*asked_and_learned(asked, training)).where("doc_id is not null").collect()
     assert len(scores) == len(every) + 1
     assert 0.3 < sum(10**r.score for r in scores) <= 1
 
@@ -225,19 +231,22 @@ def test_suffix_tree_keeps_rare_contexts_of_any_script(spark, monkeypatch):
     rare = spark.range(40).select(F.lit("жук").alias("text"))
     asked = spark.createDataFrame([(1, "жук"), (2, "кжу")], "doc_id long, text string")
     training = common.unionByName(rare)
-    chances = {r.string: r.chance for r in lm_scoring.string_chances(asked, training).collect()}
+    chances = {r.string: r.chance for r in lm_scoring.string_chances(*asked_and_learned(asked, training)).collect()}
     spelled = lm_scoring.strings(lm_scoring.spell(pa.array(["жук"]))[0])
     assert all(chances[s] > 0.7 for s in spelled[1:].tolist())
-    scores = sorted(map(tuple, lm_scoring.score_texts(asked, training).collect()))
+    scores = sorted(map(tuple, lm_scoring.score_texts(*asked_and_learned(asked, training)).where("doc_id is not null").collect()))
     monkeypatch.setattr(lm_scoring, "COMMON_STRINGS", 1)
-    assert np.allclose([r[1:] for r in scores], [r[1:] for r in sorted(map(tuple, lm_scoring.score_texts(asked, training).collect()))], atol=1e-5)
+    assert np.allclose([r[1:] for r in scores], [r[1:] for r in sorted(map(tuple, lm_scoring.score_texts(*asked_and_learned(asked, training)).where("doc_id is not null").collect()))], atol=1e-5)
 
 
 def test_suffix_tree_helps_on_unseen_texts(spark):
+    """The base score gives every unknown word the chance of all of them; with words spelled evenly instead, it is a probability too."""
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
-    scored = lm_scoring.score_texts(docs.where("doc_id % 4 = 0"), docs.where("doc_id % 4 > 0"))
+    known = {w for r in docs.where("doc_id % 4 > 0").collect() for w in words(r.text)}
+    spelled = sum(len(w.encode()) + 1 for r in docs.where("doc_id % 4 = 0").collect() for w in words(r.text) if w not in known)
+    scored = lm_scoring.score_texts(docs, F.expr("doc_id % 4 > 0")).where("doc_id % 4 = 0")
     score, base = scored.agg(F.sum("score"), F.sum("base_score")).first()
-    assert score > base
+    assert score > base - spelled * np.log10(lm_scoring.SYMBOLS)
 
 
 @pytest.mark.parametrize("n", [2, 5])
