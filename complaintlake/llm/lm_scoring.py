@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from complaintlake.llm.storage import stored
-from complaintlake.llm.text_batches import BLANK, LOWER, flat_bytes, slices, word_hashes, word_spans
+from complaintlake.llm.text_batches import LOWER, flat_bytes, slices, word_hashes, word_spans
 
 # Symbols are bytes. Spelled words have no blanks, so these stand for what comes
 # before a text, behind a word and at a text's end.
