@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,9 +19,11 @@ from complaintlake.operators.keys import fits_broadcast
 # twenty million pairs.
 BANDS, ROWS = 32, 4
 
-# Texts that share a band are of one family if their signatures agree this
-# much. It only keeps chance hits apart; links are confirmed on full sets.
-FAMILY_SIMILARITY = 0.25
+# A bucket's head takes those into its family whose signatures agree with its own
+# this much. Members that agree less than CLOSE are also compared with each other:
+# only what is linked to a close one is sure to be in the head's family too, as
+# distances (one less the similarity) add up. Links are confirmed on full sets.
+FAMILY_SIMILARITY, CLOSE = 0.5, 0.85
 
 # Shingles and sets of a family that one task compares with as many others. Short
 # texts reach the second first: a task holds a matrix of sets by sets.
@@ -92,28 +94,71 @@ def _signed(docs: DataFrame, n: int) -> DataFrame:
     return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, n_shingles long, key long, bands array<long>, sketch binary")
 
 
+def _agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The share of minima that signatures agree on, from their lowest bytes."""
+    return (a == b).mean(axis=-1)
+
+
+def _sketches(column: pa.Array | pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_list() if isinstance(column, pd.Series) else column.to_pylist()), np.uint8).reshape(len(column), -1)
+
+
 def _families(signed: DataFrame) -> DataFrame:
     """Families of different sets that share bands: ``key`` and ``family``.
 
-    Every set links to the smallest key in each of its buckets, so a bucket of
-    any size gives one row for each member. Equal sets collapse first.
+    Every set is compared with the head of each of its buckets, the smallest
+    key, so a bucket of any size gives one row for each member. The few members
+    that aren't close to the head are then compared with each other, in blocks.
+    Equal sets collapse first.
     """
     banded = signed.where("key is not null").select("key", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.min("key").alias("pivot"), F.max("key").alias("last")).where("pivot <> last").select("band", "pivot")
-    pairs = banded.join(stored(buckets, "buckets"), "band").where("key <> pivot").select("key", "pivot").distinct()
+    buckets = banded.groupBy("band").agg(F.min("key").alias("head"), F.max("key").alias("last")).where("head <> last").select("band", "head")
+    pairs = banded.join(stored(buckets, "buckets"), "band").where("key <> head").groupBy("key", "head").agg(F.collect_set("band").alias("bands"))
     pairs = stored(pairs, "candidates")
-    used = pairs.select("key").unionByName(pairs.select(F.col("pivot").alias("key"))).distinct()
-    sketches = signed.select("key", "sketch").join(used, "key", "left_semi").groupBy("key").agg(F.min("sketch").alias("sketch"))
-    both = pairs.join(sketches, "key").join(sketches.select(F.col("key").alias("pivot"), F.col("sketch").alias("other")), "pivot").select("key", "pivot", "sketch", "other")
+    used = pairs.select("key").unionByName(pairs.select(F.col("head").alias("key"))).distinct()
+    sketches = stored(signed.select("key", "sketch").join(used, "key", "left_semi").groupBy("key").agg(F.min("sketch").alias("sketch")), "sketches")
+    both = pairs.join(sketches, "key").join(sketches.select(F.col("key").alias("head"), F.col("sketch").alias("other")), "head").select("key", "head", "bands", "sketch", "other")
 
-    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(batch.num_rows, -1) for c in ("sketch", "other"))
-                yield batch.select(["key", "pivot"]).filter(pa.array((a == b).mean(axis=1) >= FAMILY_SIMILARITY))
+                yield batch.select(["key", "head", "bands"]).append_column("agreement", pa.array(_agreement(_sketches(batch["sketch"]), _sketches(batch["other"]))))
+
+    judged = stored(both.mapInArrow(judge, "key long, head long, bands array<long>, agreement double"), "judged-candidates")
+    apart = judged.where(F.col("agreement") < CLOSE).select("key", F.explode("bands").alias("family"))
+    several = stored(apart.groupBy("family").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("family"), "open-buckets")
+    rest = apart.join(several, "family").join(sketches, "key").select("family", "key", F.lit(1).alias("n_shingles"), F.col("sketch").alias("shingles"))
 
-    alike_pairs = both.mapInArrow(alike, "key long, pivot long")
-    return connected_components(alike_pairs, "key", "pivot").select(F.col("node").alias("key"), F.col("root").alias("family"))
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        found = _sketches(group["shingles"])
+        left, right = _sides(group["side"].to_numpy())
+        links = joining_links(group["key"].to_numpy(), left, right, (_agreement(found[i], found[right]) >= FAMILY_SIMILARITY for i in left))
+        return pd.DataFrame(links, columns=["key", "head"], dtype="int64")
+
+    among_rest = paired_blocks(rest).groupBy("family", "i", "j").applyInPandas(compare, "key long, head long")
+    alike = judged.where(F.col("agreement") >= FAMILY_SIMILARITY).select("key", "head").unionByName(among_rest)
+    return connected_components(alike, "key", "head").select(F.col("node").alias("key"), F.col("root").alias("family"))
+
+
+def _sides(sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows to compare with which others: side 0 with side 1, or all with all if there is one side."""
+    left = np.flatnonzero(sides == 0)
+    return left, np.flatnonzero(sides == 1) if (sides == 1).any() else left
+
+
+def joining_links(keys: np.ndarray, left: np.ndarray, right: np.ndarray, linked: Iterable[np.ndarray]) -> list[tuple[int, int]]:
+    """Enough links to join up what is connected; ``linked`` tells for each of ``left`` which of ``right`` it is linked with."""
+    group = np.arange(len(keys))
+    found = []
+    for i, line in zip(left, linked, strict=True):
+        others = right[line]
+        # One link to each group that this set is not yet in.
+        others = others[group[others] != group[i]]
+        joined, first = np.unique(group[others], return_index=True)
+        if len(joined):
+            found += [(int(keys[i]), int(keys[j])) for j in others[first]]
+            group[np.isin(group, joined)] = group[i]
+    return found
 
 
 def confirmed_links(keys: np.ndarray, sides: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -130,8 +175,7 @@ def confirmed_links(keys: np.ndarray, sides: np.ndarray, sets: list[np.ndarray],
     rows, columns = rows[shared], (np.cumsum(counts > 1) - 1)[columns[shared]]
     order = np.argsort(columns, kind="stable")
     rows, columns = rows[order], columns[order]
-    left = np.flatnonzero(sides == 0)
-    right = np.flatnonzero(sides == 1) if (sides == 1).any() else left
+    left, right = _sides(sides)
     both = np.zeros((len(left), len(right)), np.float32)
     step = 4096
     for at in range(0, int(columns[-1]) + 1 if len(columns) else 0, step):
@@ -139,20 +183,13 @@ def confirmed_links(keys: np.ndarray, sides: np.ndarray, sets: list[np.ndarray],
         held = np.zeros((len(sets), step), np.float32)
         held[rows[a:b], columns[a:b] - at] = 1
         both += held[left] @ held[right].T
-    group = np.arange(len(sets))
-    found = []
-    for at in range(0, len(left), STRIP):
-        common = both[at : at + STRIP].astype(np.float64)
-        linked = 100 * common >= percent * (sizes[left[at : at + STRIP]][:, None] + sizes[right] - common)
-        for i, line in zip(left[at : at + STRIP], linked, strict=True):
-            others = right[line]
-            # One link to each group that this set is not yet in.
-            others = others[group[others] != group[i]]
-            joined, first = np.unique(group[others], return_index=True)
-            if len(joined):
-                found += [(int(keys[i]), int(keys[j])) for j in others[first]]
-                group[np.isin(group, joined)] = group[i]
-    return found
+
+    def linked() -> Iterator[np.ndarray]:
+        for at in range(0, len(left), STRIP):
+            common = both[at : at + STRIP].astype(np.float64)
+            yield from 100 * common >= percent * (sizes[left[at : at + STRIP]][:, None] + sizes[right] - common)
+
+    return joining_links(keys, left, right, linked())
 
 
 def paired_blocks(sets: DataFrame) -> DataFrame:

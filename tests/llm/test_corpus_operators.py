@@ -267,6 +267,24 @@ def test_near_duplicates(docs, empty, n):
     assert minhash_dedup.near_duplicates(empty).count() == 0
 
 
+def test_members_unlike_their_buckets_head_find_each_other(spark):
+    """Made-up signatures: 1 heads the only bucket of 5, 6 and 7; only 5 and 6 are alike."""
+    sketches = {1: bytes(128), 5: bytes([1] * 128), 6: bytes([1] * 100 + [2] * 28), 7: bytes([3] * 128)}
+    signed = spark.createDataFrame([(key, key, [9], sketch) for key, sketch in sketches.items()], "id long, key long, bands array<long>, sketch binary")
+    assert {tuple(r) for r in minhash_dedup._families(signed).select("key", "family").collect()} == {(5, 5), (6, 5)}
+
+
+def test_near_copies_among_texts_of_stock_phrases(spark):
+    """Texts made up of the same few phrases share many buckets; every planted near copy is found all the same."""
+    rng = np.random.default_rng(5)
+    phrases = [" ".join(f"w{i}x{k}" for k in range(8)) for i in range(60)]
+    texts = [" ".join(phrases[i] for i in rng.choice(60, 24, replace=False)) for _ in range(3000)]
+    copies = [f"{text} ends otherwise" for text in texts[:200]]
+    rows = spark.createDataFrame(list(enumerate(texts + copies)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in minhash_dedup.near_duplicates(rows, words=2).collect()}
+    assert all(found[3000 + i] == found[i] for i in range(200))
+
+
 def test_large_families_are_compared_in_blocks(spark, docs, monkeypatch):
     short = spark.range(9000).select(F.lit(1).alias("family"), F.col("id").alias("key"), F.lit(20).alias("n_shingles"), F.lit(b"").alias("shingles"))
     groups = minhash_dedup.paired_blocks(short).groupBy("i", "j").count().collect()
