@@ -19,6 +19,11 @@ from complaintlake.sources.feed import trimmed_id
 from complaintlake.sources.tables import LANDING_TEXT_COLUMNS
 
 
+def _first_seen(records: DataFrame) -> DataFrame:
+    """Per id its first run, that run's day, and the least fetch day of its lines in that run, as ``_first``."""
+    return records.groupBy(trimmed_id().alias("cid")).agg(F.min(F.struct("run_id", "run_day", "fetch_day")).alias("_first"))
+
+
 def late_arrivals(records: DataFrame, since: dt.date) -> DataFrame:
     """How many days after its requested day each new complaint first shows up.
 
@@ -27,14 +32,40 @@ def late_arrivals(records: DataFrame, since: dt.date) -> DataFrame:
     ids whose first line asks for ``since`` or later are counted per lag. Two runs
     of one day are told apart by their ids.
     """
-    first = records.groupBy(trimmed_id().alias("cid")).agg(F.min(F.struct("run_id", "run_day", "fetch_day")).alias("_first"))
     return (
-        first.where(F.col("_first.fetch_day") >= F.lit(since))
+        _first_seen(records).where(F.col("_first.fetch_day") >= F.lit(since))
         .groupBy(F.datediff("_first.run_day", "_first.fetch_day").alias("lag_days"))
         .agg(F.count(F.lit(1)).alias("complaints"))
     )
 
 
+def nowcast(records: DataFrame, since: dt.date) -> DataFrame:
+    """Each day's complaints so far and how many to expect once late ones have arrived.
+
+    ``records`` are those of :func:`late_arrivals`. ``growth`` of a lag says by how much days
+    old enough to tell grew on that day after their own; a day's count is multiplied by the
+    growth of every lag it hasn't reached yet. One row per day from ``since`` to the latest
+    run day, none without a run. Only counts per day and lag are combined, at most one for each pair of days.
+    """
+    last = records.agg(F.max("run_day")).first()[0]
+    spark, since_day = records.sparkSession, F.lit(since)
+    if last is None or last < since:
+        return spark.createDataFrame([], "day date, complaints long, expected double")
+    lag = F.datediff("_first.run_day", "_first.fetch_day")
+    first = _first_seen(records).where(F.col("_first.fetch_day") >= since_day)
+    counts = written(first.groupBy(F.col("_first.fetch_day").alias("day"), lag.alias("lag")).agg(F.count(F.lit(1)).alias("n")), "arrival-counts")
+    # A count tells about every later lag that its day is old enough for.
+    age = F.datediff(F.lit(last), "day")
+    told = counts.where(age >= F.greatest("lag", F.lit(1))).select("lag", "n", F.explode(F.sequence(F.greatest("lag", F.lit(1)), age)).alias("k"))
+    growth = told.groupBy("k").agg(F.sum("n").alias("seen"), F.sum(F.when(F.col("lag") < F.col("k"), F.col("n"))).alias("before"))
+    days = spark.range(1).select(F.explode(F.sequence(since_day, F.lit(last))).alias("day")).withColumn("k", F.datediff(F.lit(last), "day") + 1)
+    seen = counts.groupBy("day").agg(F.sum("n").alias("complaints"))
+    rows = days.join(growth, "k", "left").join(seen, "day", "left").withColumn("growth", F.when(F.col("before") > 0, F.col("seen") / F.col("before")).otherwise(1.0))
+    to_come = F.collect_list("growth").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    complaints = F.coalesce("complaints", F.lit(0))
+    return rows.select("day", complaints.alias("complaints"), (complaints * F.aggregate(to_come, F.lit(1.0), lambda product, growth: product * growth)).alias("expected"))
+
+
 def revision_history(records: DataFrame) -> DataFrame:
     """Segments of consecutive runs in which a complaint's response stayed the same.
 

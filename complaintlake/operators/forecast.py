@@ -68,3 +68,24 @@ def complaint_volume_forecast(star: DataFrame, as_of: dt.date, horizon: int = 3)
         (point + F.lit(BAND_Z) * F.col("rmse")).alias("upper"),
         F.col("slope").alias("monthly_trend"),
     )
+
+
+def forecast_backtest(enriched: DataFrame, first: dt.date = dt.date(2023, 1, 1), last: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
+    """Forecasts of past quarters from what came before them, beside the actual counts and a naive forecast.
+
+    The forecast of a month is the average month of the quarter before; the naive one repeats that quarter's last
+    month. ``first`` and ``last`` are first days of quarters. One row for every category and month.
+    """
+    counts = enriched.where(F.col("date_received").isNotNull()).groupBy("product_category", F.trunc("date_received", "month").alias("of")).agg(F.count(F.lit(1)).alias("n"))
+    # A month's count is its own actual number and part of what the next quarter's months are forecast from.
+    ahead = F.add_months(F.trunc("of", "quarter"), 3)
+    months = F.concat(F.array("of"), F.transform(F.array(*map(F.lit, range(3))), lambda i: F.add_months(ahead, i)))
+    parts = counts.select("product_category", "n", F.posexplode(months).alias("step", "month"), (F.month("of") % 3 == 0).alias("closes"))
+    summed = parts.groupBy("product_category", "month").agg(
+        F.sum(F.when(F.col("step") == 0, F.col("n"))).alias("actual"),
+        F.sum(F.when((F.col("step") > 0) & F.col("closes"), F.col("n"))).alias("naive"),
+        (F.sum(F.when(F.col("step") > 0, F.col("n"))) / 3).alias("forecast"),
+    )
+    calendar = F.sequence(F.lit(first), F.add_months(F.lit(last), 2), F.expr("interval 1 month"))
+    grid = enriched.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, C.CATEGORIES))).alias("product_category"), calendar.alias("months"))
+    return grid.select("product_category", F.explode("months").alias("month")).join(summed, ["product_category", "month"], "left").fillna(0)

@@ -89,6 +89,11 @@ def late_arrival_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.late_arrivals(feed.valid_run_records(tables.feed_hits(spark, data_dir)), FEED_MONTH_START)
 
 
+def recent_days_nowcast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many complaints each recent day will have once late ones have arrived."""
+    return H.nowcast(feed.valid_run_records(tables.feed_hits(spark, data_dir)), FEED_MONTH_START)
+
+
 def complaint_revision_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.revision_history(feed.valid_run_records(tables.feed_hits(spark, data_dir)))
 
@@ -247,6 +252,20 @@ g AS (SELECT f.cid, min(ids.run_day) AS first_run_day, min(ids.fetch_day) AS fir
 SELECT CAST(date_diff('day', first_fetch_day, first_run_day) AS INTEGER) AS lag_days, count(*) AS complaints
 FROM g WHERE first_fetch_day >= DATE '2026-06-01' GROUP BY 1"""
 
+RECENT_DAYS_NOWCAST_SQL = FEED_WITH + f""",
+ids AS (SELECT {_TRIMMED} AS cid, run_id, run_day, fetch_day FROM valid_recs),
+runs AS (SELECT cid, min(run_id) AS run_id FROM ids GROUP BY cid),
+seen AS (SELECT cid, min(fetch_day) AS day, min(run_day) - min(fetch_day) AS lag FROM ids JOIN runs USING (cid, run_id) GROUP BY cid),
+latest AS (SELECT max(run_day) AS t FROM ids),
+days AS (SELECT CAST(unnest(generate_series(DATE '2026-06-01', t, INTERVAL 1 DAY)) AS DATE) AS day, t FROM latest),
+growth AS (
+  SELECT k, CASE WHEN count(*) FILTER (WHERE lag <= k - 1) > 0 THEN count(*) FILTER (WHERE lag <= k) / count(*) FILTER (WHERE lag <= k - 1) ELSE 1 END AS g
+  FROM (SELECT t - day AS k, t FROM days WHERE t > day) LEFT JOIN seen ON seen.day BETWEEN DATE '2026-06-01' AND t - CAST(k AS INTEGER) GROUP BY k
+)
+SELECT day, (SELECT count(*) FROM seen WHERE seen.day = days.day) AS complaints,
+       (SELECT count(*) FROM seen WHERE seen.day = days.day) * coalesce((SELECT product(g) FROM growth WHERE k > t - days.day), 1) AS expected
+FROM days"""
+
 COMPLAINT_REVISION_HISTORY_SQL = FEED_WITH + f""",
 pr AS (SELECT {_TRIMMED} AS cid, run_id, arg_max(company_response_to_consumer, line_id) AS resp
        FROM valid_recs GROUP BY 1, 2),

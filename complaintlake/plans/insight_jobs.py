@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from complaintlake.functions import columns as C
 from complaintlake.operators import insights as I
+from complaintlake.operators import segments
+from complaintlake.operators.audit import latest_stored_version
 from complaintlake.plans.mart_jobs import AS_OF, CATEGORY_SQL, MART_WITH, enriched, staged, star
+from complaintlake.plans.quality_jobs import LATEST_STORED_VERSION_CTES
 from complaintlake.sources import tables
 
 # Date range of the daily volume report.
@@ -43,6 +46,21 @@ def signal_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.signal_backtest(star(spark, data_dir), tables.state_regions(spark, data_dir))
 
 
+def company_signature_issues_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each company's customers complain about more than the market does."""
+    return segments.company_signature_issues(staged(spark, data_dir))
+
+
+def complaint_rise_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten segments that drove the rise of complaints in 2024."""
+    return segments.rise_drivers(staged(spark, data_dir))
+
+
+def money_at_stake_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much money consumers name in their narratives, per product category and state."""
+    return segments.money_at_stake(latest_stored_version(tables.complaint_raw(spark, data_dir)))
+
+
 def company_trend_slope_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.company_trend_slope(star(spark, data_dir))
 
@@ -352,3 +370,24 @@ totals AS (
 SELECT q AS quarter_start, coalesce(markets, 0) AS markets, coalesce(markets_held, 0) AS markets_held, coalesce(flagged, 0) AS flagged, coalesce(flagged_held, 0) AS flagged_held,
        CASE WHEN flagged > 0 AND markets_held > 0 THEN (flagged_held / flagged) / (markets_held / markets) END AS lift
 FROM quarters LEFT JOIN totals USING (q) WHERE q BETWEEN DATE '2020-04-01' AND DATE '2026-01-01'"""
+
+
+COMPANY_SIGNATURE_ISSUES_SQL = MART_WITH + """,
+known AS (SELECT company, product, issue FROM stg WHERE company IS NOT NULL AND product IS NOT NULL AND issue IS NOT NULL),
+n AS (SELECT company, product, issue, count(*) AS n FROM known GROUP BY ALL),
+shares AS (
+  SELECT *, sum(n) OVER (PARTITION BY company, product) AS c, sum(n) OVER (PARTITION BY product, issue) AS i, sum(n) OVER (PARTITION BY product) AS p FROM n
+)
+SELECT company, product, issue, n AS complaint_count, n / c AS company_share, i / p AS market_share, (n / c) / (i / p) AS lift
+FROM shares WHERE n >= 10 AND n * p > c * i"""
+
+MONEY_AT_STAKE_SQL = LATEST_STORED_VERSION_CTES + r""",
+told AS (
+  SELECT """ + CATEGORY_SQL + r""" AS product_category, state,
+         list_max(list_transform(regexp_extract_all(consumer_complaint_narrative, '\$(?:[0-9]{1,3}(?:,[0-9]{3})+|[0-9]+)(?:\.[0-9]{2})?'), lambda x: CAST(translate(x, '$,', '') AS DOUBLE))) AS amount
+  FROM ranked WHERE rn = 1 AND has_narrative
+)
+SELECT product_category, state, count(*) AS narratives, count(amount) AS with_amount,
+       list_sort(list(amount) FILTER (WHERE amount IS NOT NULL))[(count(amount) + 1) // 2] AS median_amount,
+       list_sort(list(amount) FILTER (WHERE amount IS NOT NULL))[(9 * count(amount) + 9) // 10] AS p90_amount
+FROM told GROUP BY ALL HAVING count(amount) > 0"""

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from complaintlake.functions import columns as C
 from complaintlake.operators.audit import latest_stored_version
 from complaintlake.operators.classifier import fit_category_model, predict_categories
-from complaintlake.operators.forecast import complaint_volume_forecast
+from complaintlake.operators.forecast import complaint_volume_forecast, forecast_backtest
 from complaintlake.operators.themes import narrative_themes
-from complaintlake.plans.mart_jobs import AS_OF, staged, star
+from complaintlake.plans.mart_jobs import AS_OF, enriched, staged, star
 from complaintlake.sources import tables
 
 # Complaints whose id is a multiple of this are held out of training.
@@ -41,6 +41,11 @@ def complaint_volume_forecast_job(spark: SparkSession, data_dir: str) -> DataFra
     return complaint_volume_forecast(star(spark, data_dir), AS_OF)
 
 
+def forecast_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What forecasts of the quarters since 2023 would have been, with actual counts and a naive forecast."""
+    return forecast_backtest(enriched(spark, data_dir))
+
+
 def narrative_themes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What complaints are about beyond their issue labels, and how each theme grows or fades by month."""
     return narrative_themes(staged(spark, data_dir))

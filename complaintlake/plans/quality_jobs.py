@@ -218,7 +218,7 @@ SELECT fetch_day, CAST(sum(mult) AS BIGINT) AS rows, count(DISTINCT complaint_id
        max(loaded_at) AS last_loaded_at
 FROM p GROUP BY fetch_day"""
 
-LATEST_STORED_VERSION_SQL = MART_WITH + """,
+LATEST_STORED_VERSION_CTES = MART_WITH + """,
 ranked AS (
   SELECT *, row_number() OVER (
     PARTITION BY complaint_id
@@ -231,7 +231,9 @@ ranked AS (
              company_response DESC NULLS LAST, raw_timely DESC NULLS LAST, raw_disputed DESC NULLS LAST) AS rn
   FROM stg_all
   WHERE complaint_id IS NOT NULL
-)
+)"""
+
+LATEST_STORED_VERSION_SQL = LATEST_STORED_VERSION_CTES + """
 SELECT complaint_id, date_received, product, sub_product, issue, sub_issue, consumer_complaint_narrative,
        company_public_response, company, state, zip_code, submitted_via, company_response, timely_response,
        consumer_disputed, has_narrative, raw_loaded_at AS loaded_at
