@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from complaintlake.llm.storage import stored
+from complaintlake.llm.storage import Steps, stored
 from complaintlake.llm.text_batches import LOWER, flat_bytes, slices, word_hashes, word_spans
 
 # Symbols are bytes. Spelled words have no blanks, so these stand for what comes
@@ -37,9 +37,9 @@ CHANCE = math.log(1e4)
 # Weight of the shorter context's distribution in a context's own, in symbols.
 PRIOR = 8.0
 
-# Words with at least 1/COMMON of all tokens: at most COMMON of them, so tasks
-# look them up in a broadcast table. Rarer words are joined.
-COMMON = 100_000
+# As many of the most frequent words as tasks look up in a broadcast table. Rarer
+# words are joined.
+COMMON = 1_000_000
 
 # The same for strings of DEPTH + 1 symbols.
 COMMON_STRINGS = 4_000_000
@@ -57,6 +57,14 @@ SCORED_BYTES = 1 << 20
 END_OF_TEXT = -1
 
 
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each different key and the sum of its counts."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
+
+
 class Counter:
     """Sums up counts of 64-bit keys and hands them out when it holds many."""
 
@@ -64,12 +72,16 @@ class Counter:
         self.kind, self.keys, self.counts, self.size = kind, [], [], 0
 
     def add(self, keys: np.ndarray, counted: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
-        """Adds one for each key; for keys that aren't ``counted`` it only notes that they occur."""
+        """Adds one for each key; for keys that aren't ``counted`` (of 63 bits at most) it only notes that they occur."""
         if counted is None:
             found, counts = np.unique(keys, return_counts=True)
         else:
-            found, at = np.unique(keys, return_inverse=True)
-            counts = np.bincount(at, counted, len(found)).astype(np.int64)
+            # Sorting keys with their mark in the lowest bit is faster than sorting their places.
+            found, counts = np.unique(keys << 1 | counted, return_counts=True)
+            counts *= found & 1
+            found >>= 1
+            first = np.flatnonzero(np.append(True, found[1:] != found[:-1])[: len(found)])
+            found, counts = found[first], np.add.reduceat(counts, first) if len(first) else counts
         self.keys.append(found)
         self.counts.append(counts)
         self.size += len(found)
@@ -79,9 +91,9 @@ class Counter:
                 yield from self.flush()
 
     def _merge(self) -> None:
-        found, at = np.unique(np.concatenate(self.keys), return_inverse=True)
-        self.counts = [np.bincount(at, np.concatenate(self.counts)).astype(np.int64)]
-        self.keys, self.size = [found], len(found)
+        if len(self.keys) > 1:
+            keys, counts = _summed(np.concatenate(self.keys), np.concatenate(self.counts))
+            self.keys, self.counts, self.size = [keys], [counts], len(keys)
 
     def flush(self) -> Iterator[pa.RecordBatch]:
         if self.keys:
@@ -109,15 +121,25 @@ def spell(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def strings(spelled: np.ndarray) -> np.ndarray:
     """Each symbol (in the lowest byte) with the DEPTH symbols before it, the latest lowest; START beyond the text's start."""
-    out = spelled.astype(np.int64)
-    inside = np.ones(len(spelled), bool)
-    for back in range(1, DEPTH + 1):
-        inside[:back] = False
-        inside[back:] &= spelled[:-back] != END
-        before = np.full(len(spelled), START, np.int64)
-        before[inside] = spelled[np.flatnonzero(inside) - back]
-        out |= before << 8 * back
-    return out
+    # Each text gets its own START symbols in front; then a string is the big-endian number that ends with its last symbol.
+    texts = np.cumsum(np.append(0, spelled == END)[: len(spelled)])
+    at = np.arange(len(spelled)) + 8 * (texts + 1)
+    spaced = np.full(len(spelled) + 8 * (int(texts[-1]) + 1 if len(texts) else 1), START, np.uint8)
+    spaced[at] = spelled
+    numbers = np.ndarray(len(spaced) - 7, ">u8", spaced, strides=(1,))
+    return numbers[at - 7].astype(np.int64) & ((1 << 8 * (DEPTH + 1)) - 1)
+
+
+def _most_frequent(counts: DataFrame, n: str, most: int) -> DataFrame:
+    """The rows with the largest ``n``, ``most`` of them at most; rows with about the same ``n`` are taken or left together."""
+    size = F.floor(8 * F.log2(F.col(n) + 1))
+    taken, least = 0, None
+    for row in sorted(counts.groupBy(size.alias("size")).count().collect(), reverse=True):
+        taken += row[1]
+        if taken > most:
+            break
+        least = row[0]
+    return counts.where(size >= least if least is not None else F.lit(False))
 
 
 def _counted(docs: DataFrame, text_col: str, count) -> DataFrame:
@@ -143,17 +165,21 @@ def string_chances(docs: DataFrame, learn: Column, text_col: str = "text") -> Da
         yield from counter.flush()
 
     seen = docs.select(docs[text_col].alias("text"), F.coalesce(learn, F.lit(False)).alias("learn")).mapInArrow(count, "kind int, key long, n long")
-    levels = [stored(seen.groupBy("key").agg(F.sum("n").alias("n")), "symbol-strings")]
+    steps = Steps()
+    levels = [steps.stored(seen.groupBy("key").agg(F.sum("n").alias("n")), "symbol-strings")]
     for depth in range(DEPTH - 1, -1, -1):
         ending = F.col("key").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1))
-        levels.append(stored(levels[-1].groupBy(ending.alias("key")).agg(F.sum("n").alias("n")), "symbol-strings"))
+        levels.append(steps.stored(levels[-1].groupBy(ending.alias("key")).agg(F.sum("n").alias("n")), "symbol-strings"))
     total = levels[-1].agg(F.sum("n")).first()[0] or 0
-    chances = levels.pop().select("key", "n", ((F.col("n") + 1) / F.lit(float(total + SYMBOLS))).alias("chance"))
+    made_of = levels.pop()
+    chances = made_of.select("key", "n", ((F.col("n") + 1) / F.lit(float(total + SYMBOLS))).alias("chance"))
     for depth in range(1, DEPTH + 1):
         # At most 256 strings end in the same shorter string, and as many share a context.
         shorter = chances.select(F.col("key").alias("short"), F.col("chance").alias("prior"))
-        level = levels.pop().withColumn("short", F.col("key").bitwiseAND(F.lit((1 << 8 * depth) - 1)))
-        level = stored(level.join(shorter, "short").select("key", "n", "prior", F.shiftright("key", 8).alias("context")), "strings-with-priors")
+        counts = levels.pop()
+        level = counts.withColumn("short", F.col("key").bitwiseAND(F.lit((1 << 8 * depth) - 1)))
+        level = steps.stored(level.join(shorter, "short").select("key", "n", "prior", F.shiftright("key", 8).alias("context")), "strings-with-priors")
+        steps.remove(counts, made_of)
         tested = level.where("n > 0").groupBy("context").agg(
             F.sum("n").alias("total"), F.count(F.lit(1)).alias("next"), F.sum(F.col("n") * F.log(F.col("n") / F.col("prior"))).alias("own")
         )
@@ -161,7 +187,9 @@ def string_chances(docs: DataFrame, learn: Column, text_col: str = "text") -> Da
         gain = F.col("own") - F.col("total") * F.log("total")
         kept = tested.where(2 * gain >= F.col("next") + 2 * F.sqrt(F.col("next") * CHANCE) + 2 * CHANCE).select("context", "total")
         mixed = (F.col("n") + PRIOR * F.col("prior")) / (F.col("total") + PRIOR)
-        chances = stored(level.join(kept, "context", "left").select("key", "n", F.coalesce(mixed, "prior").alias("chance")), "string-chances")
+        chances = steps.stored(level.join(kept, "context", "left").select("key", "n", F.coalesce(mixed, "prior").alias("chance")), "string-chances")
+        made_of = chances
+        steps.remove(level)
     return chances.withColumnRenamed("key", "string")
 
 
@@ -203,9 +231,8 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     summed = words.agg(F.coalesce(F.sum("known"), F.lit(0)), F.count(F.lit(1))).first()
     total, distinct = summed[0] + texts, summed[1] + bool(texts)
     unit = float(total + distinct + 1)
-    common = words.where(F.col("known") * COMMON >= total).orderBy("key").toArrow()
-    symbols = chances.agg(F.sum("n")).first()[0] or 0
-    frequent = chances.where((F.col("n") > 0) & (F.col("n") * COMMON_STRINGS >= symbols)).select("string", F.log10("chance").cast("float").alias("log")).toArrow()
+    common = _most_frequent(words, "known", COMMON).orderBy("key").toArrow()
+    frequent = _most_frequent(chances, "n", COMMON_STRINGS).select("string", F.log10("chance").cast("float").alias("log")).toArrow()
     strings_known = frequent["string"].to_numpy()
     order = np.argsort(strings_known)
     shared = docs.sparkSession.sparkContext.broadcast((strings_known[order], frequent["log"].to_numpy()[order], common["key"].to_numpy(), common["known"].to_numpy()))

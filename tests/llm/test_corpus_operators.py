@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from complaintlake.llm import bpe, exact_dedup, language_id, line_dedup, lm_scoring, minhash_dedup, mixing, nearest, substring_dedup, token_files
 from complaintlake.llm.elias_fano import EliasFano
-from complaintlake.session import new_workspace
+from complaintlake.session import local_path, new_workspace, shared_root
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 UPPER = {v: k for k, v in LOWER.items()}
@@ -239,6 +239,25 @@ def test_suffix_tree_keeps_rare_contexts_of_any_script(spark, monkeypatch):
     assert np.allclose([r[1:] for r in scores], [r[1:] for r in sorted(map(tuple, lm_scoring.score_texts(*asked_and_learned(asked, training)).where("doc_id is not null").collect()))], atol=1e-5)
 
 
+def tables_left_by(spark, operator):
+    """Which tables stay in the shared folder once ``operator`` has run."""
+    folder = local_path(shared_root(spark))
+    before = set(os.listdir(folder))
+    operator()
+    return sorted(name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before)
+
+
+def test_suffix_tree_only_leaves_its_chances_on_disk(spark):
+    docs = spark.createDataFrame([("ab ab ac",), (None,)], "text string")
+    assert tables_left_by(spark, lambda: lm_scoring.string_chances(docs, F.lit(True))) == ["string-chances"]
+
+
+def test_most_frequent_rows_up_to_a_number(spark):
+    counts = spark.createDataFrame([(i, n) for i, n in enumerate([0, 1, 1, 1, 5, 900])], "key long, n long")
+    taken = {most: sorted(r.n for r in lm_scoring._most_frequent(counts, "n", most).collect()) for most in (0, 1, 4, 5, 6)}
+    assert taken == {0: [], 1: [900], 4: [5, 900], 5: [1, 1, 1, 5, 900], 6: [0, 1, 1, 1, 5, 900]}
+
+
 def test_suffix_tree_helps_on_unseen_texts(spark):
     """The base score gives every unknown word the chance of all of them; with words spelled evenly instead, it is a probability too."""
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
