@@ -2,7 +2,8 @@
 
 Every string of ``length`` bytes is filed under the smallest hash of the short
 strings in it, so equal strings are filed alike wherever they stand. Neighbouring
-strings mostly share that hash and form one run. A run that an earlier document
+strings mostly share that hash and form one run. Most hashes occur in one document
+only; the runs filed under them are left out first. A run that an earlier document
 holds as a whole is settled by one comparison of digests; only runs that differ
 from others filed alike are compared string by string.
 """
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from complaintlake.llm.storage import stored
+from complaintlake.llm.storage import Steps, stored
 from complaintlake.llm.text_batches import flat_bytes, prefix_hash, slices, span_hash
 
 
@@ -59,6 +60,11 @@ def _strings(texts: pa.Array, starts: list[list[int]], counts: list[list[int]],
     return text, place, span_hash(prefix_hash(data), at[:-1][text] + place, at[:-1][text] + place + length)
 
 
+def _spans_by_text(spans: DataFrame) -> DataFrame:
+    """The spans [start, end) of each text as one array."""
+    return spans.groupBy("id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+
+
 def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
     """Removes every byte covered by a ``length``-byte string that also starts in a document with a smaller id.
 
@@ -83,16 +89,24 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
             )
 
     kind = texts.schema["id"].dataType.simpleString()
-    runs = stored(texts.where("id is not null").mapInArrow(find_runs, f"id {kind}, text_hash long, start int, count int, filed long, digest long"), "runs")
+    steps = Steps()
+    found = texts.where("id is not null").mapInArrow(find_runs, f"id {kind}, text_hash long, start int, count int, filed long, digest long")
+    # Finding the runs twice takes less disk than keeping all of them.
+    shared = found.groupBy("filed").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("filed")
+    shared = steps.stored(shared, "shared-hashes")
+    runs = steps.stored(found.join(shared.hint("shuffle_hash"), "filed", "left_semi"), "runs")
+    steps.remove(shared)
     same = runs.groupBy("filed", "digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    same = stored(same, "different-runs")
+    same = steps.stored(same, "different-runs")
     whole = runs.join(same.where("first < last"), ["filed", "digest"]).where("id > first")
-    spans = whole.select("id", "text_hash", "start", (F.col("start") + F.col("count") + length - 1).alias("end"))
+    copied = steps.stored(_spans_by_text(whole.withColumn("end", F.col("start") + F.col("count") + length - 1)), "copied-spans")
 
     # The first holder of each run stands for all of them where runs filed alike differ.
     several = same.groupBy("filed").agg(F.count(F.lit(1)).alias("runs"), F.min("first").alias("least"), F.max("last").alias("most")).where("runs > 1 and least < most")
     open_runs = runs.join(same.select("filed", "digest", F.col("first").alias("id")), ["filed", "digest", "id"]).join(several.select("filed"), "filed", "left_semi")
     by_text = open_runs.groupBy("id", "text_hash").agg(F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts"))
+    by_text = steps.stored(by_text, "open-runs")
+    steps.remove(runs, same)
 
     def find_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -102,13 +116,15 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
 
     distinct_texts = texts.dropDuplicates(["id", "text_hash"])
     strings = distinct_texts.join(by_text.hint("shuffle_hash"), ["id", "text_hash"]).mapInArrow(find_strings, f"id {kind}, text_hash long, start int, string long")
-    strings = stored(strings, "strings")
+    strings = steps.stored(strings, "strings")
     holders = strings.groupBy("string").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("string", "first")
-    holders = stored(holders, "repeated-strings")
-    single = strings.join(holders, "string").where("id > first").select("id", "text_hash", "start", (F.col("start") + length).alias("end"))
+    holders = steps.stored(holders, "repeated-strings")
+    single = strings.join(holders.hint("shuffle_hash"), "string").where("id > first").withColumn("end", F.col("start") + length)
 
-    covered = spans.unionByName(single).groupBy("id", "text_hash").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    covered = copied.unionByName(_spans_by_text(single)).groupBy("id", "text_hash").agg(F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans"))
     covered = covered.select(F.col("id").alias("of"), F.col("text_hash").alias("of_text"), F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends"))
+    covered = stored(covered, "covered-spans")
+    steps.remove(copied, by_text, strings, holders)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):

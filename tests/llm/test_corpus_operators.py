@@ -333,6 +333,11 @@ def test_repeated_strings(docs, empty):
     assert substring_dedup.remove_repeated_strings(empty).count() == 0
 
 
+def test_repeated_strings_only_leave_their_spans_on_disk(spark):
+    docs = spark.createDataFrame([(1, "ab" * 40), (2, "x" + "ab" * 40)], "doc_id long, text string")
+    assert tables_left_by(spark, lambda: substring_dedup.remove_repeated_strings(docs)) == ["covered-spans"]
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(4)
     vectors = np.round(rng.normal(size=(300, 8)), 2).astype(np.float32)
