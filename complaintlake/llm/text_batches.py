@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+# Text that a task works on at once. Arrays of eight bytes or more for each byte of it are made by the dozen, and a worker keeps some of that memory.
+SLICE_BYTES = 1 << 20
 
 MASK = (1 << 64) - 1
 BASE = 0x9E3779B97F4A7C15

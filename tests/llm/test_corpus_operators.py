@@ -7,6 +7,7 @@ import datetime as dt
 import hashlib
 import os
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -18,6 +19,7 @@ from tokenizers import Tokenizer
 
 from complaintlake.llm import bpe, exact_dedup, language_id, line_dedup, lm_scoring, minhash_dedup, mixing, nearest, substring_dedup, token_files
 from complaintlake.llm.elias_fano import EliasFano
+from complaintlake.llm.text_batches import slices
 from complaintlake.session import local_path, new_workspace, shared_root
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -333,6 +335,16 @@ def test_repeated_strings(docs, empty):
     assert substring_dedup.remove_repeated_strings(empty).count() == 0
 
 
+def test_memory_of_a_batch_is_bounded():
+    batch = pa.record_batch({"text": ["some words " * 900] * 600})
+    tracemalloc.start()
+    for part in slices(iter([batch])):
+        substring_dedup._runs(part["text"], 50)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 150e6
+
+
 def test_repeated_strings_only_leave_their_spans_on_disk(spark):
     docs = spark.createDataFrame([(1, "ab" * 40), (2, "x" + "ab" * 40)], "doc_id long, text string")
     assert tables_left_by(spark, lambda: substring_dedup.remove_repeated_strings(docs)) == ["covered-spans"]
