@@ -13,6 +13,7 @@ import base64
 import hashlib
 import heapq
 from collections.abc import Callable, Iterable, Iterator
+from string import punctuation
 
 import duckdb
 import numpy as np
@@ -20,7 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from complaintlake.llm.text_batches import flat_bytes, slices
+from complaintlake.llm.text_batches import slices
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -28,11 +29,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 MAX_CHUNKS = 125_000
 
 # Bytes of text that a worker takes at a time, and pieces in one query.
-SLICE_BYTES, PIECES = 1 << 20, 10_000
-
-# How lists of ids are written as text to cut them: ids as characters from
-# FIRST_ID on, a mark between two texts and one before each chunk.
-FIRST_ID, TEXT_END, CHUNK_START = 0x10000, 1, 2
+SLICE_BYTES, PIECES = 1 << 20, 40_000
 
 # Longer pieces (text without any break) are contracted in Python with a heap:
 # the query takes as many rounds as a piece has merges.
@@ -61,12 +58,6 @@ with recursive parts(spot, token, done) as (
 select spot >> 32 as piece, token from parts where done order by spot
 """
 
-# Pieces are written with one character of U+0100 to U+01FF for each byte.
-DECODE = """
-select string_agg(bytes, '' order by spot) as bytes
-from chunk_ids join vocabulary using (token) group by spot >> 32 order by spot >> 32
-"""
-
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and their ranks, from a file of base64 tokens and ranks."""
@@ -99,8 +90,8 @@ class ChunkLookup:
             chunks[0] = FIRST + chunks[0]
 
         def ids_of(new: list[str]) -> list[bytes | bool]:
-            odd = set() if sure else {chunk for chunk in new if not chunk or WHITE.match(chunk)}
-            ids = iter(self.encode_new(fine) if (fine := [chunk for chunk in new if chunk not in odd]) else [])
+            odd = set() if sure else {chunk for chunk in new if not chunk or chunk[0].isspace() and WHITE.match(chunk)}
+            ids = iter(self._encode([chunk for chunk in new if chunk not in odd] if odd else new))
             return [False if chunk in odd else next(ids) for chunk in new]
 
         out = []
@@ -111,6 +102,19 @@ class ChunkLookup:
                 out.append(None)
         return out
 
+    def _encode(self, new: list[str]) -> list[bytes]:
+        """A new piece starts at punctuation behind a letter, so words are looked up without it."""
+        words = [chunk.rstrip(punctuation) for chunk in new]
+        cut = [i for i, (word, chunk) in enumerate(zip(words, new, strict=True)) if len(word) < len(chunk) and word[-1:] < "\u0100" and word[-1:].isalpha()]
+        tails = [FIRST + new[i][len(words[i]) :] for i in cut]
+        rest = new.copy()
+        for i in cut:
+            rest[i] = words[i]
+        ids, ends = self.known.look_up([rest, tails], self.encode_new)
+        for i, end in zip(cut, ends, strict=True):
+            ids[i] += end
+        return ids
+
 
 class RecentValues:
     """Keeps the values of keys seen lately.
@@ -161,11 +165,8 @@ class RankCoder:
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         merges = [(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
         self._table("merges", dict(zip(("first", "second", "merged"), np.array(merges, np.int32).reshape(-1, 3).T, strict=True)))
-        self._table("vocabulary", {"token": np.array(list(ranks.values()), np.int32), "bytes": ["".join(chr(256 + b) for b in t) for t in ranks]})
-        self.starts_chunk = np.zeros(max(ranks.values()) + 1, bool)
-        self.starts_chunk[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
+        self.tokens = {rank: token for token, rank in ranks.items()}
         self.lookup = ChunkLookup(self._encode_chunks)
-        self.decoded = RecentValues(MAX_CHUNKS)
 
     def _table(self, name: str, columns: dict) -> None:
         rows = pa.table(columns)
@@ -203,36 +204,8 @@ class RankCoder:
         return out
 
     def decode(self, encoded: list[bytes]) -> list[bytes]:
-        """The bytes that each list of ids stands for.
-
-        Ids are cut before tokens that start with a blank; cuts don't change
-        what is decoded, and most stretches have been decoded before.
-        """
-        ids = np.frombuffer(b"".join(encoded), "<u4")
-        ends = np.cumsum([len(x) // 4 for x in encoded])[:-1]
-        starts = np.flatnonzero(self.starts_chunk[ids])
-        # One character for each id, so that strings can be split in one go.
-        marks = np.concatenate([np.full(len(ends), TEXT_END), np.full(len(starts), CHUNK_START)])
-        spelled = np.insert(ids + FIRST_ID, np.concatenate([ends, starts]), marks).astype("<u4").tobytes().decode("utf-32-le")
-        cut = [text.split(chr(CHUNK_START)) for text in spelled.split(chr(TEXT_END))]
-        return [b"".join(found) for found in self.decoded.look_up(cut, self._decode_chunks)]
-
-    def _decode_chunks(self, chunks: list[str]) -> list[bytes]:
-        out = [b""] * len(chunks)
-        full = [i for i, chunk in enumerate(chunks) if chunk]
-        for at in range(0, len(full), PIECES):
-            some = full[at : at + PIECES]
-            sizes = np.array([len(chunks[i]) for i in some])
-            first = np.cumsum(sizes) - sizes
-            spots = (np.repeat(np.arange(len(some)), sizes) << 32) + np.arange(sizes.sum()) - np.repeat(first, sizes)
-            self._table("chunk_ids", {"spot": spots, "token": np.frombuffer("".join(chunks[i] for i in some).encode("utf-32-le"), "<i4") - FIRST_ID})
-            # Every character takes two bytes, 110001xx and 10xxxxxx; the x are the byte it stands for.
-            spelled, ends = flat_bytes(self.db.sql(DECODE).to_arrow_table()["bytes"].combine_chunks())
-            raw = ((spelled[::2] << 6) | (spelled[1::2] & 63)).tobytes()
-            ends = (ends // 2).tolist()
-            for i, start, end in zip(some, ends[:-1], ends[1:], strict=True):
-                out[i] = raw[start:end]
-        return out
+        """The bytes that each list of ids stands for."""
+        return [b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist())) for ids in encoded]
 
 
 def contract_long(piece: bytes, ranks: dict[bytes, int]) -> bytes:

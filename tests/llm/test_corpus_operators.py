@@ -7,6 +7,7 @@ import datetime as dt
 import hashlib
 import os
 import re
+import time
 import tracemalloc
 import zlib
 
@@ -151,6 +152,27 @@ def test_long_pieces_are_contracted_alike():
         assert np.frombuffer(bpe.contract_long(text.encode(), ranks), "<u4").tolist() == library.encode_ordinary(text)
 
 
+def test_decoding_takes_a_small_part_of_encoding():
+    """Made-up words, nearly all different, so that no lookup of earlier ones helps."""
+    rng = np.random.default_rng(6)
+    syllables = ["ka", "lo", "mi", "tu", "ren", "sol", "via", "Der", "é", "ß"]
+    texts = [" ".join("".join(rng.choice(syllables, 5)) for _ in range(500)) for _ in range(40)]
+    coder = bpe.RankCoder(bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken")))
+    began = time.process_time()
+    ids = coder.encode(texts)
+    encoded = time.process_time()
+    assert coder.decode(ids) == [text.encode() for text in texts]
+    assert time.process_time() - encoded < (encoded - began) / 6
+
+
+def test_words_are_looked_up_without_punctuation_behind_them():
+    asked = []
+    lookup = bpe.ChunkLookup(lambda chunks: asked.extend(chunks) or [bpe.chunk_text(chunk).encode() for chunk in chunks])
+    texts = ["Made up, made. Up; up!", "it's 3.5, up", "ends!? ", "déjà, жук, up\n(up)"]
+    assert [lookup.encode([text])[0].decode() for text in texts] == texts
+    assert asked.count("up") == 1 and "up," not in asked and "3.5," in asked and "жук," in asked
+
+
 def test_token_files_round_trip(spark, docs, empty):
     path = tokenizer_file("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
