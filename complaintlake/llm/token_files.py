@@ -59,7 +59,7 @@ class TokenizerCoder:
             out[i] = ids.tobytes()
         for at in range(0, len(plain), 20_000):
             some = plain[at : at + 20_000]
-            (ids,) = self._ids(["".join(chunk_text(chunks[i]) for i in some)])
+            (ids,) = self._ids([" " + " ".join([chunks[i] for i in some])])
             raw, starts = ids.tobytes(), (np.flatnonzero(self.starts_chunk[ids]) * self.width).tolist()
             for i, start, end in zip(some, starts, [*starts[1:], len(raw)], strict=True):
                 out[i] = raw[start:end]
