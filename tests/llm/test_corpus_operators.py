@@ -18,7 +18,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from complaintlake.llm import bpe, exact_dedup, language_id, line_dedup, lm_scoring, minhash_dedup, mixing, nearest, substring_dedup, token_files
+from complaintlake.llm import bpe, exact_dedup, language_id, line_dedup, lm_scoring, minhash_dedup, mixing, nearest, storage, substring_dedup, token_files
 from complaintlake.llm.elias_fano import EliasFano
 from complaintlake.llm.text_batches import slices
 from complaintlake.session import local_path, new_workspace, shared_root
@@ -357,6 +357,23 @@ def test_repeated_strings(docs, empty):
     assert substring_dedup.remove_repeated_strings(empty).count() == 0
 
 
+def test_repeated_strings_across_groups_of_texts(spark, docs, monkeypatch):
+    whole = collections.Counter((*r[:4], bytes(r.kept)) for r in substring_dedup.remove_repeated_strings(docs).collect())
+    for name, size in (("GROUP_BYTES", 3000), ("SHARE_BYTES", 20_000), ("SHARE_STRINGS", 500)):
+        monkeypatch.setattr(substring_dedup, name, size)
+    assert collections.Counter((*r[:4], bytes(r.kept)) for r in substring_dedup.remove_repeated_strings(docs).collect()) == whole
+
+
+def test_repeated_strings_are_kept_by_the_hundred_in_a_row(spark, monkeypatch):
+    words = np.random.default_rng(3).integers(10**6, 10**7, (300, 60)).astype(str)
+    texts = [" ".join(row) for row in words]
+    docs = spark.createDataFrame(list(enumerate(texts + [text[100:] for text in texts])), "doc_id long, text string")
+    saved, sizes = storage._saved, []
+    monkeypatch.setattr(storage, "_saved", lambda df, path: sizes.append((table := saved(df, path)).count()) or table)
+    assert substring_dedup.remove_repeated_strings(docs).agg(F.sum("n_removed")).first()[0] == sum(len(text) - 100 for text in texts)
+    assert sum(sizes) < 100
+
+
 def test_memory_of_a_batch_is_bounded():
     batch = pa.record_batch({"text": ["some words " * 900] * 600})
     tracemalloc.start()
