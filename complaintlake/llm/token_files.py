@@ -17,6 +17,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +31,15 @@ from complaintlake.llm.text_batches import slices
 INDEX_HEADER = "<8sBQ"
 MAGIC = b"TOKENIDX"
 
+# Bytes of text encoded at once, and words that the tokenizer gets as one text.
+ENCODED_BYTES, JOINED_WORDS = 8 << 20, 20_000
+
 # Ids read and checked at once when a shard is read back.
 READ_IDS = 4 << 20
 
 
 class TokenizerCoder:
-    """Encodes texts with a tokenizer file of the tokenizers library; only chunks not seen before reach the library."""
+    """Encodes texts with a tokenizer file of the tokenizers library, which gets each different word of a batch once."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
@@ -46,6 +50,40 @@ class TokenizerCoder:
         self.starts_chunk[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True  # how a blank is written
         self.lookup = ChunkLookup(self._encode_chunks)
 
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Each text's ids as bytes. Null is empty."""
+        texts = pc.fill_null(texts, "")
+        words = pc.split_pattern(texts, " ")
+        at = words.offsets.to_numpy()
+        coded = words.values.dictionary_encode()
+        different, index = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
+        # Behind a blank, white space may belong to the same token as the blank, so such texts aren't cut at every blank.
+        space = pc.or_(pc.equal(pc.binary_length(different), 0), pc.utf8_is_space(pc.utf8_slice_codeunits(different, 0, 1))).to_numpy(zero_copy_only=False)
+        first, later = at[:-1], np.ones(len(index), bool)
+        later[first] = False
+        whole = np.diff(np.append(0, np.cumsum(space[index] & later))[at]) > 0
+        used = (np.bincount(index[later], minlength=len(different)) > 0) & ~space
+        # A text's first word has no blank before it.
+        begins = pa.array([ids.tobytes() for ids in self._ids(words.values.take(pa.array(first)).to_pylist())], pa.large_binary())
+        index = np.where(used, np.cumsum(used) - 1 + len(texts), 0)[index]
+        index[first] = np.arange(len(texts))
+        joined = pa.concat_arrays([begins, self._encode_words(different.filter(pa.array(used)))]).take(pa.array(index))
+        ends = np.frombuffer(joined.buffers()[1], np.int64)[at].tolist()
+        raw = joined.buffers()[2].to_pybytes() if ends[-1] else b""
+        out = [raw[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+        odd = np.flatnonzero(whole)
+        for i, ids in zip(odd.tolist(), self.lookup.encode(texts.take(pa.array(odd)).to_pylist()), strict=True):
+            out[i] = ids
+        return out
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word with a blank before it. One token of each starts with a blank, so many are encoded as one text and told apart."""
+        bounds = pa.array([*range(0, len(words), JOINED_WORDS), len(words)], pa.int32())
+        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, words), " ")
+        ids = np.concatenate([np.zeros(0, f"<u{self.width}"), *(self._ids([f" {text}"])[0] for text in texts.to_pylist())])
+        ends = np.append(np.flatnonzero(self.starts_chunk[ids]), len(ids)) * self.width
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(ids.tobytes())])
+
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, f"<u{self.width}") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -109,10 +147,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
         def ids() -> Iterator[bytes]:
             nonlocal unnamed
-            for part in slices(batches):
+            for part in slices(batches, most=ENCODED_BYTES):
                 unnamed += part["id"].null_count
                 names.append(part["id"].drop_null().to_numpy())
-                encoded = coder.lookup.encode(part["text"].to_pylist())
+                encoded = coder.encode(part["text"])
                 sizes.append(np.array([len(x) // coder.width + 1 for x in encoded]))
                 yield end.join([*encoded, b""])
 

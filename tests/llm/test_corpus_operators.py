@@ -173,6 +173,22 @@ def test_words_are_looked_up_without_punctuation_behind_them():
     assert asked.count("up") == 1 and "up," not in asked and "3.5," in asked and "жук," in asked
 
 
+def test_tokenizer_gets_each_word_of_a_batch_once(monkeypatch):
+    path = tokenizer_file("byte_bpe_50k.json")
+    coder, library = token_files.TokenizerCoder(path), Tokenizer.from_file(path)
+    library.encode_special_tokens = True
+    got, ask = [], coder._ids
+    monkeypatch.setattr(coder, "_ids", lambda texts: got.extend(texts) or ask(texts))
+    monkeypatch.setattr(token_files, "JOINED_WORDS", 3)
+    made_up = ["So tukaren, tukaren. tukaren", None, "", "tukaren", "one\ntukaren tukaren\n", "long" * 50, "é tukaren жук \u3000x", "two  blanks", " blank \x1c", "ends ", "it's 3.5 <|endoftext|>"]
+    encoded = [np.frombuffer(ids, f"<u{coder.width}").tolist() for ids in coder.encode(pa.array(made_up))]
+    assert encoded == [library.encode(text or "", add_special_tokens=False).ids for text in made_up]
+    got.clear()
+    coder.encode(pa.array([f"made {i % 7} up words" for i in range(500)]))
+    coder.encode(pa.array([f"made {i % 7} up words" for i in range(500)]))
+    assert sum(text.count("words") for text in got) == 2
+
+
 def test_token_files_round_trip(spark, docs, empty):
     path = tokenizer_file("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
